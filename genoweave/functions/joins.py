@@ -1,0 +1,22 @@
+"""Join helpers that choose a strategy from a measured size.
+
+A dimension is broadcast only when it has been counted and found below a
+row limit; above it the join is a shuffle join on the key, where adaptive
+execution splits skewed partitions.  Counting costs one pass over the
+dimension, which the callers have usually just checkpointed, so the pass
+reads stored files rather than recomputing the lineage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(dim)`` when it holds at most ``max_rows`` rows, else ``dim`` unchanged."""
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
