@@ -10,10 +10,11 @@ output folder, see :mod:`genoweave.session`) and return the written copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from genoweave.operators import (annotation_lines, curation, evidence, genome_records, reports,
                                  sequences, terms, views)
-from genoweave.operators import pathways
+from genoweave.operators import pathways, reference_data
 from genoweave.plans import builds, exports
 from genoweave.sources import curation_lists, gaf, genome
 from genoweave.sources.tables import read_table, read_warehouse
@@ -56,8 +57,6 @@ def check_duplicate_extensions(spark, data_dir):
     return annotation_lines.check_duplicate_extensions(annotation_lines.rewrite_extension_relations(ext))
 
 
-
-
 def classify_evidence(spark, data_dir):
     return evidence.classify_evidence(_t(spark, data_dir, "prop"), _t(spark, data_dir, "term"))
 
@@ -99,12 +98,6 @@ def stamp_provenance(spark, data_dir):
     return annotation_lines.stamp_provenance(_t(spark, data_dir, "gaf_line"))
 
 
-
-
-
-
-
-
 def load_annotations(spark, data_dir):
     return builds.load_annotation_lines(spark, _t(spark, data_dir, "gaf_line"), _t(spark, data_dir, "feature"),
                                         _t(spark, data_dir, "term"), _t(spark, data_dir, "pub"))["properties"]
@@ -306,15 +299,11 @@ def check_systematic_ids(spark, data_dir):
     return reports.check_systematic_ids(_t(spark, data_dir, "feature"), _t(spark, data_dir, "term"))
 
 
-
-
 def annotation_properties_wide(spark, data_dir):
     return reports.annotation_properties_wide(_t(spark, data_dir, "annotation"), _t(spark, data_dir, "prop"),
                                               _t(spark, data_dir, "term"))
 
 
-
-
 def refresh_views(spark, data_dir):
     return builds.refresh_views(spark, read_warehouse(spark, data_dir))
 
@@ -396,26 +385,10 @@ def filtered_evidence_summary(spark, data_dir):
     return reports.evidence_summary(reports.props_of_annotations(wh.prop, kept), wh.term)
 
 
-
-
-
-
-
-
 # ---------------------------------------------------------------------------
 # Organisms, publications and features
 
 
-
-
-
-
-
-
-
-
-
-
 # ---------------------------------------------------------------------------
 # Pathway models
 
@@ -464,3 +437,60 @@ def resolve_contributors(spark, data_dir):
     return pathways.resolve_contributors(_models(spark, data_dir))
 
 
+# ---------------------------------------------------------------------------
+# Configured lookups, organisms, publications and feature updates
+
+
+def load_organisms(spark, data_dir):
+    return reference_data.organism_taxa(_t(spark, data_dir, "prop"))
+
+
+def remap_taxa(spark, data_dir):
+    return reference_data.remap_taxa(_t(spark, data_dir, "gaf_line"), _t(spark, data_dir, "prop"))
+
+
+def route_xrefs(spark, data_dir):
+    return reference_data.route_xrefs(_t(spark, data_dir, "gaf_line"), reference_data.xref_routes(spark))
+
+
+def check_extension_relations(spark, data_dir):
+    return reference_data.check_line_extension_relations(
+        _t(spark, data_dir, "gaf_line"), _t(spark, data_dir, "term"),
+        reference_data.allowed_extension_relations(spark))
+
+
+def check_term_names(spark, data_dir):
+    return reference_data.check_term_names(_t(spark, data_dir, "term"))
+
+
+def seed_vocabularies(spark, data_dir):
+    return reference_data.seed_vocabularies(spark, _t(spark, data_dir, "term"))
+
+
+def default_evidence(spark, data_dir):
+    return reference_data.default_evidence(_t(spark, data_dir, "annotation"), _t(spark, data_dir, "prop"),
+                                           _t(spark, data_dir, "term"))
+
+
+def load_references(spark, data_dir):
+    return reference_data.merge_references(_t(spark, data_dir, "pub"),
+                                           reference_data.cited_references(_t(spark, data_dir, "gaf_line")))
+
+
+def apply_names_and_products(spark, data_dir):
+    updates = reference_data.name_updates_from_lines(_t(spark, data_dir, "gaf_line"))
+    return reference_data.apply_names_and_products(_t(spark, data_dir, "feature"), _t(spark, data_dir, "term"),
+                                                   updates)
+
+
+def attach_property(spark, data_dir):
+    lines = gaf.read_gaf(_t(spark, data_dir, "gaf_line"))
+    return reference_data.attach_property(_t(spark, data_dir, "feature"), lines, "gaf_object_type",
+                                          key_col="db_object_id", value_col="object_type")
+
+
+def facet_counts(spark, data_dir):
+    features = _t(spark, data_dir, "feature")
+    types = _t(spark, data_dir, "term").select(F.col("cvterm_id").alias("type_id"), F.col("name").alias("type"))
+    rows = features.join(F.broadcast(types), "type_id", "left")
+    return reference_data.facet_counts(rows, ["organism_id", "type", "is_obsolete"])
