@@ -126,34 +126,60 @@ def relationship_pivot(prop: DataFrame, term: DataFrame) -> DataFrame:
                             any_values={"community_curated": pg_bool(F.col("value"), strict=False)})
 
 
-def _finish(rows: DataFrame, wh: Warehouse, pivot: DataFrame, owner_key: str,
-            unique_cols: list[str], strict_community: bool,
-            evidence: bool) -> DataFrame:
-    """Join properties, publication, gene and organism to narrow branch rows.
+UNIQUE_COLUMNS = ["annotation_date", "session", "community_curated", "evidence_code", "annotation_source",
+                  "source_file"]
 
-    ``rows`` holds ``gene_feature_id, owner key, pub_id, id, annotation_type``.
+
+def owner_properties(prop: DataFrame, term: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """One property row per ``(owner_kind, owner_id)`` for annotations and relationships.
+
+    Both pivots give the same columns, so the branches join one table.
+    Relationship community flags are already reduced to the smallest
+    boolean (as text, so the shared strict cast never fails on them) and
+    have no evidence.
+    """
+    parts = []
+    if "annotation" in kinds:
+        parts.append(annotation_pivot(prop, term).withColumn("owner_kind", F.lit("annotation")))
+    if "relationship" in kinds:
+        rel = relationship_pivot(prop, term)
+        cc = F.col("community_curated")
+        parts.append(rel.select(
+            "owner_id", "annotation_date", "annotation_date_conflict", "session", "session_conflict",
+            F.when(cc, F.lit("true")).when(~cc, F.lit("false")).alias("community_curated"),
+            F.lit(False).alias("community_curated_conflict"),
+            F.lit(None).cast("string").alias("evidence_code"), F.lit(False).alias("evidence_code_conflict"),
+            "annotation_source", "annotation_source_conflict", "source_file", "source_file_conflict",
+            "annotation_throughput_type", "curator_name", F.lit("relationship").alias("owner_kind")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _finish(rows: DataFrame, wh: Warehouse, kinds: tuple[str, ...]) -> DataFrame:
+    """Join properties, publication, gene and organism to the narrow rows of all branches.
+
+    ``rows`` holds ``gene_feature_id, owner_kind, owner_id, pub_id, id, annotation_type``.
+    Every dimension is joined once for all branches together.
     """
     genes = wh.feature.select(F.col("feature_id").alias("gene_feature_id"),
                               F.col("uniquename").alias("gene_uniquename"), "organism_id")
     pubs = wh.pub.select("pub_id", F.col("uniquename").alias("pmid"))
-    pivot = pivot.withColumnRenamed("owner_id", owner_key)
     out = (rows.join(pubs, "pub_id")
            .join(genes, "gene_feature_id")
-           .join(pivot, owner_key, "left")
+           .join(owner_properties(wh.prop, wh.term, kinds), ["owner_kind", "owner_id"], "left")
            .join(publication_flag(wh.pub, wh.prop, wh.term), "pub_id", "left")
            .join(organism_taxon(wh.prop), "organism_id", "left"))
-    out = out.withColumn("_owner_key", F.col(owner_key))
-    out = resolve_unique(out, unique_cols, "gene_annotations")
+    out = out.withColumn("_owner_key", F.concat_ws(" ", "owner_kind", F.col("owner_id").cast("string")))
+    out = resolve_unique(out, UNIQUE_COLUMNS, "gene_annotations")
     out = resolve_publication_flag(resolve_taxon(out))
-    community = (pg_bool(F.col("community_curated"), strict=True, what="community_curated")
-                 if strict_community else F.col("community_curated"))
     return out.select(
         "gene_uniquename", "id", "pmid", "taxonid", "publication_community_curated",
         "annotation_date", leading_year(F.col("annotation_date")).alias("annotation_year"),
         "session", F.coalesce(F.col("curator_name"), F.lit("")).alias("curator_name"),
-        community.alias("community_curated"), "annotation_throughput_type",
-        (F.col("evidence_code") if evidence else F.lit(None).cast("string")).alias("evidence_code"),
-        "annotation_source", "source_file", "annotation_type")
+        pg_bool(F.col("community_curated"), strict=True, what="community_curated").alias("community_curated"),
+        "annotation_throughput_type", "evidence_code", "annotation_source", "source_file", "annotation_type")
 
 
 def _annotation_branch_rows(wh: Warehouse, paths: tuple[str, ...],
@@ -163,22 +189,15 @@ def _annotation_branch_rows(wh: Warehouse, paths: tuple[str, ...],
     narrow = resolved.select("feature_cvterm_id", "feature_id", "pub_id", "base_cv_name").distinct()
     gi = F.col("path") == F.lit(graph.BRIDGE_GENOTYPE_INTERACTION)
     return (narrow.join(bridge, "feature_id")
-            .select("gene_feature_id", "feature_cvterm_id", "pub_id",
+            .select("gene_feature_id", F.lit("annotation").alias("owner_kind"),
+                    F.col("feature_cvterm_id").alias("owner_id"), "pub_id",
                     F.when(gi, prefixed_id("FT:", F.col("feature_id")))
                     .otherwise(prefixed_id("FC:", F.col("feature_cvterm_id"))).alias("id"),
                     F.when(gi, F.lit("interacts_genetically"))
                     .otherwise(F.col("base_cv_name")).alias("annotation_type")))
 
 
-def annotation_branches(wh: Warehouse, paths: tuple[str, ...],
-                        resolved: DataFrame | None = None) -> DataFrame:
-    """Gene-annotation rows of the annotation-based paths (before duplicate removal)."""
-    rows = _annotation_branch_rows(wh, paths, resolved)
-    return _finish(rows, wh, annotation_pivot(wh.prop, wh.term), "feature_cvterm_id",
-                   list(ANNOTATION_UNIQUE.values()), strict_community=True, evidence=True)
-
-
-def relationship_branch(wh: Warehouse) -> DataFrame:
+def _relationship_rows(wh: Warehouse) -> DataFrame:
     """Published interactions and orthologies, credited to each end that is a gene."""
     edges = graph.edges_of_type(wh.feature_edge, wh.term, GENE_RELATIONSHIPS)
     genes = graph.features_of_type(wh.feature, wh.term, "gene").select(
@@ -186,33 +205,36 @@ def relationship_branch(wh: Warehouse) -> DataFrame:
     ends = (edges.select("feature_relationship_id", "type_name", "pub_ids",
                          F.explode(F.array("subject_id", "object_id")).alias("gene_feature_id"))
             .join(genes, "gene_feature_id", "left_semi"))
-    rows = (ends.select("gene_feature_id", "feature_relationship_id", "type_name",
+    return (ends.select("gene_feature_id", "feature_relationship_id", "type_name",
                         F.explode("pub_ids").alias("pub_id"))
             .distinct()
-            .select("gene_feature_id", "feature_relationship_id", "pub_id",
+            .select("gene_feature_id", F.lit("relationship").alias("owner_kind"),
+                    F.col("feature_relationship_id").alias("owner_id"), "pub_id",
                     prefixed_id("FR:", F.col("feature_relationship_id")).alias("id"),
                     F.col("type_name").alias("annotation_type")))
-    return _finish(rows, wh, relationship_pivot(wh.prop, wh.term), "feature_relationship_id",
-                   list(RELATIONSHIP_UNIQUE.values()), strict_community=False, evidence=False)
 
 
 def gene_annotations(wh: Warehouse, branches: tuple[str, ...] = ALL_BRANCHES,
                      resolved: DataFrame | None = None) -> DataFrame:
     """Distinct union of the chosen gene-annotation branches.
 
-    ``resolved`` may be a stored copy of ``resolved_annotations`` so a
-    refresh reads its written input instead of recomputing it.
+    The branches are unioned as narrow key rows first; properties,
+    publications, genes and organisms are then joined once.  ``resolved``
+    may be a stored copy of ``resolved_annotations`` so a refresh reads its
+    written input instead of recomputing it.
     """
     paths = tuple(b for b in branches if b != "relationship")
-    parts = []
+    parts, kinds = [], []
     if paths:
-        parts.append(annotation_branches(wh, paths, resolved))
+        parts.append(_annotation_branch_rows(wh, paths, resolved))
+        kinds.append("annotation")
     if "relationship" in branches:
-        parts.append(relationship_branch(wh))
-    out = parts[0]
+        parts.append(_relationship_rows(wh))
+        kinds.append("relationship")
+    rows = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*GENE_ANNOTATION_COLUMNS).distinct()
+        rows = rows.unionByName(p)
+    return _finish(rows, wh, tuple(kinds)).distinct()
 
 
 def annotation_summary(gene_ann: DataFrame) -> DataFrame:
