@@ -85,7 +85,8 @@ def ontology_closure(term: DataFrame, term_edge: DataFrame,
         frontier = _checkpoint(nxt)
         if frontier.isEmpty():
             break
-        known = _checkpoint(known.unionByName(frontier))
+        # Every part is a checkpointed round, so the union stays a flat list of scans.
+        known = known.unionByName(frontier)
     else:
         raise RuntimeError("ontology closure did not converge")
     return (known.filter(F.col("subject_id") != F.col("object_id"))
