@@ -3,7 +3,7 @@
 Each stage takes DataFrames, writes what it produces through
 :mod:`genoweave.plans.storage` and hands the *written* tables to the next
 stage, so a later stage never recomputes an earlier one and every stage's
-output can be reread.  Checks that the contracts call errors raise, which
+output can be reread.  Failed build checks raise, which
 stops the build before anything later is written.
 """
 

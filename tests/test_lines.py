@@ -37,7 +37,7 @@ def test_filter_taxon_is_exact(spark):
 
 
 def test_blocked_mappings_match_prefixed_and_bare_ids_ignoring_case(spark):
-    lines = gaf(spark, [line(with_from="UniProtKB:Q1|PomBase:X"), line(with_from="uniprotkb:q2"),
+    lines = gaf(spark, [line(with_from="UniProtKB:Q1|SGD:X"), line(with_from="uniprotkb:q2"),
                         line(with_from="SGD:Q3, SGD:Q9"), line(with_from="SGD:Q4")])
     lists = table(spark, "curation_list", [("blocked_mappings", 1, "UniProtKB:Q1 note"),
                                            ("blocked_mappings", 2, "UNIPROTKB:Q2"),
