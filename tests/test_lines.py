@@ -13,6 +13,7 @@ def gaf(spark, lines):
     return table(spark, "gaf_line", [("f1", i + 1, t) for i, t in enumerate(lines)])
 
 
+# Annotation lines below are made up for these tests.
 def line(symbol="abc1", synonyms="", taxon="taxon:70001", term="GO:1", with_from=""):
     fields = ["FX", "FXgn000000001", symbol, "involved_in", term, "PMID:1", "IDA", with_from, "P", "name",
               synonyms, "protein", taxon, "20200101", "FX"]
@@ -65,6 +66,7 @@ def test_extensions_split_and_rewrite_for_components(spark):
         (1, 1, None, "bare")]
 
 
+# An EMBL-style genome record made up for these tests.
 RECORD = [
     "ID   REC1; SV 1; circular; genomic DNA; STD; INV; 20 BP.",
     "AC   REC1; extra;",
