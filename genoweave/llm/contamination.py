@@ -103,18 +103,29 @@ def find_phrases(index: PositionalIndex, *, slop: int = 0) -> DataFrame:
     places = stored(
         index.postings.join(terms.where("rank = 1"), "term_id")
         .select("phrase", "length", *DOCUMENT, (F.col("position") - F.col("shift")).alias("start")).distinct(),
-        "phrase-places")
+        "phrase-anchors")
+    # The second rarest terms leave few places; only their documents matter to the lists of common terms.
+    second = terms.where("rank = 2")
+    places = stored(_intersect(places, second, index.postings.join(second.select("term_id").distinct(), "term_id",
+                                                                   "left_semi"), slop)
+                    .unionByName(places.where("length = 1")), "phrase-places")
     near = stored(places.select("doc_key").distinct(), "phrase-documents")
-    lists = index.postings.where("term_id > 0").join(near, "doc_key", "left_semi") \
-        .select("term_id", *DOCUMENT, "position")
-    wanted = places.join(terms.where("rank > 1").drop("length"), "phrase").withColumn(
+    lists = index.postings.where("term_id > 0").join(near, "doc_key", "left_semi")
+    return _intersect(places.where("length > 2"), terms.where("rank > 2"), lists, slop) \
+        .unionByName(places.where("length <= 2"))
+
+
+def _intersect(places: DataFrame, terms: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
+    """The places where each of the phrase's ``terms`` has a posting at its own shift."""
+    wanted = places.join(terms.select("phrase", "shift", "term_id"), "phrase").withColumn(
         "position", F.col("start") + F.col("shift"))
     if slop:
         wanted = wanted.withColumn("position", F.explode(F.sequence(F.col("position") - slop, F.col("position") + slop)))
-    found = (wanted.join(lists, ["term_id", *DOCUMENT, "position"])
-             .groupBy("phrase", "length", *DOCUMENT, "start").agg(F.countDistinct("shift").alias("others"))
-             .where("others = length - 1").drop("others"))
-    return found.unionByName(places.where("length = 1"))
+    keys = ["phrase", "length", *DOCUMENT, "start"]
+    sizes = terms.groupBy("phrase").agg(F.count("*").alias("n_terms"))
+    return (wanted.join(lists.select("term_id", *DOCUMENT, "position"), ["term_id", *DOCUMENT, "position"])
+            .groupBy(*keys).agg(F.countDistinct("shift").alias("met"))
+            .join(sizes, "phrase").where("met = n_terms").select(*keys))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, *, words: int = 10, id_col: str = "doc_id",
