@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoweave.functions.columns import type_terms
-from genoweave.functions.joins import sized_broadcast
 from genoweave.operators.evidence import annotation_evidence, evidence_codes
 from genoweave.operators.graph import features_of_type
 from genoweave.operators.properties import owner_props
@@ -56,7 +55,7 @@ def closure_edges(term: DataFrame, term_edge: DataFrame,
 
 
 def ontology_closure(term: DataFrame, term_edge: DataFrame,
-                     relations: list[str] = CLOSURE_RELATIONS, max_rounds: int = 1000) -> DataFrame:
+                     relations: list[str] = CLOSURE_RELATIONS) -> DataFrame:
     """Every ``(subject, object, relation)`` joined by a path, with its fewest edges.
 
     A path is ``is_a`` when all its edges are ``is_a`` and ``part_of``
@@ -65,15 +64,15 @@ def ontology_closure(term: DataFrame, term_edge: DataFrame,
     reached, which is at its smallest distance.  States whose object is the
     subject itself are searched through (a cycle can lead on to a
     ``part_of`` path) but not reported.  The state space is finite, so the
-    loop ends on cycles; ``max_rounds`` only guards against a bug.
+    frontier runs empty on cycles too.
     """
     edges = _checkpoint(closure_edges(term, term_edge, relations))
-    step = sized_broadcast(edges.select(F.col("subject_id").alias("_via"),
+    step = edges.select(F.col("subject_id").alias("_via"),
                                         F.col("object_id").alias("_next"),
-                                        F.col("relation").alias("_rel")))
+                                        F.col("relation").alias("_rel"))
     known = _checkpoint(edges.withColumn("distance", F.lit(1)))
     frontier = known
-    for _ in range(max_rounds):
+    while True:
         nxt = (frontier.join(step, frontier["object_id"] == step["_via"])
                .select("subject_id", F.col("_next").alias("object_id"),
                        F.when((F.col("relation") == "is_a") & (F.col("_rel") == "is_a"), F.lit("is_a"))
@@ -87,8 +86,6 @@ def ontology_closure(term: DataFrame, term_edge: DataFrame,
             break
         # Every part is a checkpointed round, so the union stays a flat list of scans.
         known = known.unionByName(frontier)
-    else:
-        raise RuntimeError("ontology closure did not converge")
     return (known.filter(F.col("subject_id") != F.col("object_id"))
             .select("subject_id", "object_id", "relation", F.col("distance").cast("int")))
 
@@ -118,7 +115,7 @@ def propagated_annotations(annotation: DataFrame, closure: DataFrame) -> DataFra
     """
     direct = annotation.select("feature_id", "cvterm_id", "is_not").distinct() \
         .withColumn("direct", F.lit(True))
-    up = sized_broadcast(ancestors(closure))
+    up = ancestors(closure)
     lifted = (direct.filter(~F.col("is_not")).join(up, "cvterm_id")
               .select("feature_id", F.col("ancestor_id").alias("cvterm_id"), "is_not",
                       F.lit(False).alias("direct")))
@@ -152,13 +149,13 @@ def approx_term_gene_counts(annotation: DataFrame, closure: DataFrame) -> DataFr
     are recounted exactly from their own pairs, which are few.
     """
     pos = annotation.filter(~F.col("is_not")).select("feature_id", "cvterm_id")
-    up = sized_broadcast(ancestors(closure))
+    up = ancestors(closure)
     lifted = pos.unionByName(pos.join(up, "cvterm_id")
                              .select("feature_id", F.col("ancestor_id").alias("cvterm_id")))
     est = lifted.groupBy("cvterm_id").agg(
         F.approx_count_distinct("feature_id", APPROX_RSD).cast("bigint").alias("_est"))
     est = _checkpoint(est)
-    small = sized_broadcast(est.filter(F.col("_est") <= EXACT_BELOW).select("cvterm_id"))
+    small = est.filter(F.col("_est") <= EXACT_BELOW).select("cvterm_id")
     exact = (lifted.join(small, "cvterm_id", "left_semi").distinct()
              .groupBy("cvterm_id").agg(F.count(F.lit(1)).alias("_exact")))
     return (est.join(exact, "cvterm_id", "left")
@@ -204,13 +201,13 @@ def drop_redundant_annotations(annotation: DataFrame, ranks: DataFrame, closure:
     """
     ann = _ranked(annotation, ranks)
     ranked_pos = ann.filter(~F.col("is_not") & F.col("rank").isNotNull())
-    up = sized_broadcast(ancestors(closure))
+    up = ancestors(closure)
     best_below = (ranked_pos.join(up, "cvterm_id")
                   .groupBy("feature_id", F.col("ancestor_id").alias("cvterm_id"))
                   .agg(F.min("rank").alias("_below")))
     best_same = (ranked_pos.groupBy("feature_id", "cvterm_id")
                  .agg(F.min(F.struct("rank", "feature_cvterm_id")).alias("_first")))
-    extension_terms = F.broadcast(term.filter(F.col("cv_name") == EXTENSION_VOCABULARY).select("cvterm_id"))
+    extension_terms = term.filter(F.col("cv_name") == EXTENSION_VOCABULARY).select("cvterm_id")
     candidates = (ranked_pos.filter(F.col("rank").isin(1, 2))
                   .join(extension_terms, "cvterm_id", "left_anti"))
     checked = (candidates.join(best_below, ["feature_id", "cvterm_id"], "left")
@@ -233,7 +230,7 @@ def drop_negated_annotations(annotation: DataFrame, ranks: DataFrame, closure: D
     ann = _ranked(annotation, ranks)
     negated = ann.filter(F.col("is_not")).select("feature_id", F.col("cvterm_id").alias("ancestor_id")).distinct()
     candidates = ann.filter(~F.col("is_not") & F.col("rank").isin(1, 2))
-    lineage = sized_broadcast(self_and_ancestors(closure, candidates.select("cvterm_id").distinct()))
+    lineage = self_and_ancestors(closure, candidates.select("cvterm_id").distinct())
     dropped = (candidates.join(lineage, "cvterm_id")
                .join(negated, ["feature_id", "ancestor_id"], "left_semi")
                .select("feature_cvterm_id").distinct())
@@ -260,8 +257,7 @@ def reciprocal_annotations(annotation: DataFrame, prop: DataFrame, term: DataFra
     same organism.  B gets ``(term, pub)`` unless it already has a positive
     annotation with both; the partner is the smallest such A.
     """
-    sym = F.broadcast((symmetric_terms if symmetric_terms is not None else binding_terms(term))
-                      .select("cvterm_id").distinct())
+    sym = (symmetric_terms if symmetric_terms is not None else binding_terms(term)).select("cvterm_id").distinct()
     genes = features_of_type(feature, term, "gene").select("feature_id", "uniquename", "organism_id")
     ipi = (annotation_evidence(prop, term).filter(F.col("evidence_code") == evidence_code)
            .select("feature_cvterm_id").distinct())

@@ -85,19 +85,14 @@ def check_with_gene(annotation: DataFrame, prop: DataFrame, term: DataFrame, fea
                           F.lit("with_gene").alias("rule"), F.col("evidence_code").alias("detail"))
 
 
-def check_expression_qualifiers(prop: DataFrame, term: DataFrame, curation_list: DataFrame,
-                                list_name: str = "expression_qualifiers",
-                                property_name: str = "allele_expression") -> DataFrame:
-    """Expression annotations whose qualifier is not on the allowed list.
-
-    The qualifier of an expression annotation is its ``allele_expression``
-    property.  Each value is compared case-insensitively with the list (the
-    list is lower case; curators capitalise the first word).  Null values
-    are reported too: an expression annotation must carry a qualifier.
+def check_expression_qualifiers(expression: DataFrame, curation_list: DataFrame,
+                                list_name: str = "expression_qualifiers") -> DataFrame:
+    """Expression annotations whose qualifier, without surrounding white space, is not on the allowed list.
+
+    Case matters.  Null and blank qualifiers are not reported.
     """
-    allowed = F.broadcast(list_ids(curation_list, list_name).select(F.lower("id").alias("_q")))
-    rows = owner_props(prop, term, "annotation", [property_name]) \
-        .withColumn("_q", F.lower(F.trim("value")))
-    bad = rows.join(allowed, "_q", "left_anti")
-    return bad.select(F.col("owner_id").cast("string").alias("row_key"),
-                      F.lit("expression_qualifier").alias("rule"), F.col("value").alias("detail"))
+    allowed = list_ids(curation_list, list_name).select(F.col("id").alias("_q"))
+    rows = expression.withColumn("_q", F.regexp_replace("qualifier", r"^\s+|\s+$", "")).filter(F.col("_q") != "")
+    return rows.join(allowed, "_q", "left_anti").select(
+        F.col("expression_id").cast("string").alias("row_key"), F.lit("expression_qualifier").alias("rule"),
+        F.col("qualifier").alias("detail"))

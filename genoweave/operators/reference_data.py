@@ -43,23 +43,13 @@ EXTENSION_RESTRICTIONS = {
     "subunit_composition": ["located_in"],
 }
 
-# Vocabularies every build seeds, with their definitions.
-SEEDED_VOCABULARIES = {
-    "cat_act": "Catalytic activity attributes (Kd, rate, etc.)",
-    "complementation": "gene product complement/complemented by another gene product",
-    "disease_associated": "Orthology to a human disease gene",
-    "DNA_binding_specificity": "Target sequence consensus of a DNA binding protein",
-    "ex_tools": "Uses of gene products as experimental tools (e.g. constructs, selectable markers, "
-                "antibodies, etc.)",
-    "gene_ex": "GP annotations related to gene expression",
-    "genome_org": "Genome organization attributes (e.g. tandem repeat)",
-    "m_f_g": "Miscellaneous functional groups, not captured by GO (e.g. chaperone)",
-    "misc": "Annotation which does not fit any other ontology",
-    "name_description": "Derivation of the \"three letter\" gene name",
-    "species_dist": "Broad classifiers of taxon distribution (domain/kingdom level)",
-    "subunit_composition": "Stoichiometry of homogeneous complexes",
-    "warning": "Alerts, gross changes and anomalies",
+# Vocabularies of this warehouse's own terms.
+OWN_VOCABULARIES = {
+    "gene_status": "How far the role of a gene has been studied",
+    "curation_note": "Remarks of curators on a gene record",
 }
+# Retired ids of the warehouse's organisms and the ids that replace them.
+RETIRED_TAXA = {"taxon:70002": "taxon:70001"}
 
 
 # ---------------------------------------------------------------------------
@@ -75,24 +65,11 @@ def organism_taxa(prop: DataFrame, term: DataFrame | None = None) -> DataFrame:
                       F.when(F.size("taxon_ids") == 1, F.col("taxon_ids")[0]).alias("taxonid"))
 
 
-def read_organism_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read a tab-separated organism list (genus, species, common name, abbreviation, taxon id)."""
-    return spark.read.csv(path, sep="\t", comment="#",
-                          schema="genus string, species string, common_name string, abbreviation string, "
-                                 "taxon_id string")
-
-
-def taxon_remap_from_organisms(prop: DataFrame) -> DataFrame:
-    """``(old_taxon, new_taxon)``: extra taxa of an organism map onto its smallest one."""
-    taxa = organism_taxa(prop).filter(F.col("n_taxa") > 1)
-    return taxa.select(F.explode(F.slice("taxon_ids", 2, 1000)).alias("old"), F.col("taxon_ids")[0].alias("new")) \
-        .select(F.concat(F.lit("taxon:"), "old").alias("old_taxon"),
-                F.concat(F.lit("taxon:"), "new").alias("new_taxon"))
-
-
-def remap_taxa(gaf_line: DataFrame, prop: DataFrame) -> DataFrame:
-    """Annotation lines with retired taxa mapped onto canonical ones."""
-    return annotation_lines.remap_taxa(gaf_line, taxon_remap_from_organisms(prop))
+def remap_taxa(gaf_line: DataFrame, retired: dict[str, str] | None = None) -> DataFrame:
+    """Annotation lines with retired taxa mapped onto the ids that replace them."""
+    retired = RETIRED_TAXA if retired is None else retired
+    taxon_map = gaf_line.sparkSession.createDataFrame(sorted(retired.items()), "old_taxon string, new_taxon string")
+    return annotation_lines.remap_taxa(gaf_line, taxon_map)
 
 
 # ---------------------------------------------------------------------------
@@ -101,7 +78,7 @@ def remap_taxa(gaf_line: DataFrame, prop: DataFrame) -> DataFrame:
 
 def xref_routes(spark: SparkSession, routes: dict[str, str] | None = None) -> DataFrame:
     routes = routes or {**XREF_DESTINATIONS, **LOCAL_XREF_DESTINATIONS}
-    return F.broadcast(spark.createDataFrame(sorted(routes.items()), "db string, destination string"))
+    return spark.createDataFrame(sorted(routes.items()), "db string, destination string")
 
 
 def route_xrefs(gaf_line: DataFrame, routes: DataFrame) -> DataFrame:
@@ -145,23 +122,33 @@ def check_line_extension_relations(gaf_line: DataFrame, term: DataFrame, allowed
     return annotation_lines.check_extension_relations(ext.join(vocab, "term_id"), allowed)
 
 
-def check_term_names(term: DataFrame, allowed: DataFrame | None = None) -> DataFrame:
-    """Accessions that carry different names, and blank or padded names, less allowed exceptions.
+def extension_targets(term: DataFrame) -> DataFrame:
+    """``(row_key, accession, name)`` that extension terms refer to: each is named after the term that it extends."""
+    return term.filter((F.col("cv_name") == "annotation extension terms") & F.col("name").rlike(r"^\S+:\S+ ")) \
+        .select(F.col("cvterm_id").cast("string").alias("row_key"),
+                F.regexp_extract("name", r"^(\S+)", 1).alias("accession"), F.lit(None).cast("string").alias("name"))
+
+
+def check_term_names(term: DataFrame, used: DataFrame, allowed: DataFrame | None = None) -> DataFrame:
+    """Uses of a term whose accession or name is unknown, or whose name is not the accession's.
 
-    ``allowed`` lists ``(accession)`` values whose mismatch is known and accepted.
+    ``used`` holds ``(row_key, accession, name)``, either of the last two null
+    if not given.  ``allowed`` lists accessions whose mismatch is accepted.
+    Returns ``(row_key, rule, detail)``.
     """
-    acc = term.filter(F.col("accession").isNotNull())
-    mismatch = (acc.groupBy("accession").agg(F.array_sort(F.collect_set("name")).alias("names"))
-                .filter(F.size("names") > 1)
-                .select(F.col("accession").alias("row_key"), F.lit("name_mismatch").alias("rule"),
-                        F.array_join("names", "|").alias("detail")))
-    padded = term.filter((F.trim("name") != F.col("name")) | (F.trim("name") == "")) \
-        .select(F.col("cvterm_id").cast("string").alias("row_key"), F.lit("unclean_name").alias("rule"),
-                F.col("name").alias("detail"))
-    out = mismatch.unionByName(padded)
+    by_accession = term.filter(F.col("accession").isNotNull()).groupBy("accession").agg(
+        F.collect_set("name").alias("_names"))
+    names = term.select("name").distinct().withColumn("_known", F.lit(True))
+    rows = used.join(by_accession, "accession", "left").join(names, "name", "left")
+    rule = (F.when(F.col("accession").isNotNull() & F.col("_names").isNull(), "unknown_accession")
+            .when(F.col("name").isNotNull() & F.col("_known").isNull(), "unknown_name")
+            .when(~F.array_contains("_names", F.col("name")), "name_mismatch"))
+    out = rows.withColumn("rule", rule).filter(F.col("rule").isNotNull())
     if allowed is not None:
-        out = out.join(F.broadcast(allowed.select(F.col("accession").alias("row_key"))), "row_key", "left_anti")
-    return out
+        accepted = allowed.select("accession").distinct().withColumn("_accepted", F.lit(True))
+        out = out.join(accepted, "accession", "left").filter(
+            F.col("_accepted").isNull() | (F.col("rule") != "name_mismatch"))
+    return out.select("row_key", "rule", F.concat_ws(" ", "accession", "name").alias("detail"))
 
 
 # ---------------------------------------------------------------------------
@@ -176,7 +163,7 @@ def seed_vocabularies(spark: SparkSession, term: DataFrame,
     definition and an accession under ``db_prefix``; ids are hashed from the
     name so that a rerun gives the same rows.
     """
-    vocabularies = vocabularies or SEEDED_VOCABULARIES
+    vocabularies = vocabularies or OWN_VOCABULARIES
     seeds = spark.createDataFrame(sorted(vocabularies.items()), "cv_name string, definition string")
     missing = seeds.join(term.select("cv_name").distinct(), "cv_name", "left_anti")
     return missing.select(
@@ -210,7 +197,7 @@ def default_evidence(annotation: DataFrame, prop: DataFrame, term: DataFrame,
     names = term.select("cvterm_id", F.col("name").alias("term_name"))
     return (annotation.join(has_ev, "feature_cvterm_id", "left_anti")
             .join(names, "cvterm_id")
-            .join(F.broadcast(rules), "term_name")
+            .join(rules, "term_name")
             .select("feature_cvterm_id", "cvterm_id", "term_name", "evidence_code"))
 
 
@@ -218,16 +205,25 @@ def default_evidence(annotation: DataFrame, prop: DataFrame, term: DataFrame,
 # Publications and features
 
 
-def merge_references(pub: DataFrame, refs: DataFrame) -> DataFrame:
+def merge_references(pub: DataFrame, refs: DataFrame, prop: DataFrame, term: DataFrame) -> DataFrame:
     """Publications plus referenced uniquenames not yet present, with hashed new ids.
 
-    Returns ``(pub_id, uniquename, title, added)``.
+    Returns ``(pub_id, uniquename, title, added, properties)``; ``properties``
+    maps each property name to its distinct values, and is empty without any.
     """
     new = refs.select("uniquename").distinct().join(pub.select("uniquename"), "uniquename", "left_anti")
     added = new.select(
         F.expr("4611686018427387904 + pmod(xxhash64('pub', uniquename), 2305843009213693952)").alias("pub_id"),
         "uniquename", F.lit(None).cast("string").alias("title"), F.lit(True).alias("added"))
-    return pub.select("pub_id", "uniquename", "title", F.lit(False).alias("added")).unionByName(added)
+    types = term.select(F.col("cvterm_id").alias("type_id"), F.col("name").alias("property"))
+    properties = (prop.filter((F.col("owner") == "publication") & F.col("value").isNotNull()).join(types, "type_id")
+                  .groupBy(F.col("owner_id").alias("pub_id"), "property")
+                  .agg(F.array_sort(F.collect_set("value")).alias("values"))
+                  .groupBy("pub_id")
+                  .agg(F.map_from_entries(F.collect_list(F.struct("property", "values"))).alias("properties")))
+    return (pub.select("pub_id", "uniquename", "title", F.lit(False).alias("added")).unionByName(added)
+            .join(properties, "pub_id", "left")
+            .withColumn("properties", F.coalesce("properties", F.create_map().cast("map<string,array<string>>"))))
 
 
 def cited_references(gaf_line: DataFrame) -> DataFrame:
@@ -247,12 +243,11 @@ def name_updates_from_lines(gaf_line: DataFrame, taxon: str = annotation_lines.D
                  F.min(F.when(F.col("product") != "", F.col("product"))).alias("product")))
 
 
-def apply_names_and_products(feature: DataFrame, term: DataFrame, updates: DataFrame,
-                             organism_id: int | None = None) -> DataFrame:
-    """Genes with their name set from ``updates`` where one is given, and their product."""
-    genes = features_of_type(feature, term, "gene")
-    if organism_id is not None:
-        genes = genes.filter(F.col("organism_id") == organism_id)
+def apply_names_and_products(feature: DataFrame, term: DataFrame, prop: DataFrame, updates: DataFrame,
+                             taxon: str = annotation_lines.DEFAULT_TAXON) -> DataFrame:
+    """Genes of one organism with their name set from ``updates`` where one is given, and their product."""
+    organisms = organism_taxa(prop).filter(F.array_contains("taxon_ids", taxon.removeprefix("taxon:")))
+    genes = features_of_type(feature, term, "gene").join(organisms.select("organism_id"), "organism_id", "left_semi")
     return (genes.join(updates, "uniquename", "left")
             .select("feature_id", "uniquename", F.coalesce(updates["name"], genes["name"]).alias("name"),
                     F.col("product"), updates["name"].isNotNull().alias("renamed")))

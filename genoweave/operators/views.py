@@ -237,6 +237,14 @@ def gene_annotations(wh: Warehouse, branches: tuple[str, ...] = ALL_BRANCHES,
     return _finish(rows, wh, tuple(kinds)).distinct()
 
 
+def gene_annotation_keys(wh: Warehouse) -> DataFrame:
+    """Distinct ``(gene_feature_id, annotation_type, id, pub_id)`` of all gene annotations, by gene id."""
+    keys = ["gene_feature_id", "annotation_type", "id", "pub_id"]
+    paths = tuple(b for b in ALL_BRANCHES if b != "relationship")
+    return _annotation_branch_rows(wh, paths).select(*keys).unionByName(
+        _relationship_rows(wh).select(*keys)).distinct()
+
+
 def annotation_summary(gene_ann: DataFrame) -> DataFrame:
     """``gene_annotations`` without the gene, so shared annotations count once."""
     return gene_ann.drop("gene_uniquename").distinct()

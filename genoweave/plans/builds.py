@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from genoweave.functions.columns import type_terms
 from genoweave.operators import annotation_lines, curation, evidence, genome_records, loading, reports, terms, views
 from genoweave.plans import exports
-from genoweave.plans.storage import new_version, write_table
+from genoweave.plans.storage import new_version, write_table, write_tables
 from genoweave.session import output_root
 from genoweave.sources import gaf, genome
 from genoweave.sources.tables import WAREHOUSE_TABLES, Warehouse, read_table, read_warehouse
@@ -25,10 +25,6 @@ VIEW_ORDER = ["extended_annotations", "plain_annotations", "resolved_annotations
               "genotype_gene_transcripts", "publication_curation_summary"]
 
 
-class BuildError(RuntimeError):
-    """A build check failed; nothing after it was written."""
-
-
 def write_view(spark: SparkSession, name: str, df: DataFrame, root: str | None = None) -> DataFrame:
     """Write one derived table and return the written copy."""
     return write_table(spark, df, name, root)
@@ -76,14 +72,12 @@ def stage_snapshot(spark: SparkSession, tables: dict[str, DataFrame], build_id:
                    root: str | None = None) -> DataFrame:
     """Save every table under ``snapshots/<build_id>/<stage>``; return ``(table, rows)``.
 
-    All tables of one call share a version, so a later snapshot of the same
-    build and stage replaces the earlier one whole for readers of the
-    manifest.
+    The tables become current together once all are written, so a later
+    snapshot of the same build and stage replaces the earlier one whole.
     """
-    version = new_version()
     base = f"{(root or output_root(spark)).rstrip('/')}/snapshots/{build_id}/{stage}"
-    counts = [(name, write_table(spark, df, name, base, version).count()) for name, df in tables.items()]
-    return _counts(spark, counts)
+    written = write_tables(spark, tables, base)
+    return _counts(spark, [(name, df.count()) for name, df in written.items()])
 
 
 # ---------------------------------------------------------------------------
@@ -219,23 +213,20 @@ def loaded_property_rows(props: DataFrame, annotations: DataFrame, term: DataFra
 
 
 def nightly_build(spark: SparkSession, data_dir: str, build_id: str | None = None,
-                  root: str | None = None, require_unique_names: bool = True) -> DataFrame:
+                  root: str | None = None) -> DataFrame:
     """The whole build, from raw annotation lines and warehouse tables to views and exports.
 
     Order: unique-name check, annotation load (with rejects), blocked-term
     removal, curation filters (reciprocals, redundancy, negation) with
     reports before and after, view refresh, exports and a final snapshot.
-    A failed check raises and stops the build; no final snapshot is then
-    written.  Returns ``(table, rows)`` of the nine derived tables.
+    Feature names used more than once go to the table ``repeated_feature_names``
+    and do not stop the build.  Any failed step does, and no final snapshot is
+    then written.  Returns ``(table, rows)`` of the nine derived tables.
     """
     build_id = build_id or new_version()
     wh = read_warehouse(spark, data_dir)
     stage_snapshot(spark, wh.tables(), build_id, "base", root)
-    if require_unique_names:
-        dup = reports.check_unique_features(wh.feature).limit(5).collect()
-        if dup:
-            raise BuildError("feature uniquenames are not unique: "
-                             + ", ".join(f"{r['uniquename']!r} x{r['n']}" for r in dup))
+    write_table(spark, reports.check_unique_features(wh.feature), "repeated_feature_names", root)
     write_build_reports(spark, wh.prop, wh.term, "before_load", root)
 
     gaf_line = read_table(spark, data_dir, "gaf_line")

@@ -45,19 +45,29 @@ def new_version() -> str:
 def write_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None,
                 version: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and return the written copy."""
+    return write_tables(spark, {name: df}, root, version, partition_by)[name]
+
+
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str | None = None,
+                 version: str | None = None, partition_by: list[str] | None = None) -> dict[str, DataFrame]:
+    """Write new versions of several tables, then make all of them current in one append.
+
+    If any write fails, readers go on seeing the earlier version of every table.
+    """
     base = _root(spark, root)
     version = version or new_version()
-    path = f"{base}/{name}/{version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    written = spark.read.parquet(path)
-    rows = written.count()
-    record = spark.createDataFrame(
-        [(name, path, rows, version, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))],
-        MANIFEST_SCHEMA)
-    record.coalesce(1).write.mode("append").parquet(f"{base}/_manifest")
+    written, records = {}, []
+    for name, df in tables.items():
+        path = f"{base}/{name}/{version}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        written[name] = spark.read.parquet(path)
+        records.append((name, path, written[name].count(), version))
+    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(*record, now) for record in records], MANIFEST_SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(f"{base}/_manifest")
     return written
 
 

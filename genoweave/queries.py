@@ -16,7 +16,7 @@ from genoweave.operators import (annotation_lines, curation, evidence, genome_re
                                  sequences, terms, views)
 from genoweave.operators import pathways, reference_data
 from genoweave.plans import builds, exports
-from genoweave.sources import curation_lists, gaf, genome
+from genoweave.sources import curation_lists, fetched_records, gaf, genome, ontologies
 from genoweave.sources.tables import read_table, read_warehouse
 
 
@@ -385,8 +385,32 @@ def filtered_evidence_summary(spark, data_dir):
     return reports.evidence_summary(reports.props_of_annotations(wh.prop, kept), wh.term)
 
 
+def curation_progress_by_year(spark, data_dir):
+    wh = read_warehouse(spark, data_dir)
+    return reports.curation_progress_by_year(views.publication_curation_summary(wh),
+                                             views.annotation_summary(views.gene_annotations(wh)))
+
+
+def check_expression_qualifiers(spark, data_dir):
+    return evidence.check_expression_qualifiers(_t(spark, data_dir, "expression_annotation"),
+                                                _t(spark, data_dir, "curation_list"))
+
+
 # ---------------------------------------------------------------------------
-# Organisms, publications and features
+# Ontology files and fetched records
+
+
+def load_ontologies(spark, data_dir):
+    return ontologies.ontology_rows(_t(spark, data_dir, "ontology_line"))
+
+
+def enrich_publications(spark, data_dir):
+    return fetched_records.enrich_publications(_t(spark, data_dir, "pub"), _t(spark, data_dir, "prop"),
+                                               _t(spark, data_dir, "term"), _t(spark, data_dir, "pub_record"))
+
+
+def read_protein_domains(spark, data_dir):
+    return fetched_records.read_protein_domains(_t(spark, data_dir, "protein_domain"))
 
 
 # ---------------------------------------------------------------------------
@@ -398,7 +422,7 @@ def _models(spark, data_dir):
 
 
 def read_pathway_models(spark, data_dir):
-    return pathways.model_summary(_models(spark, data_dir))
+    return pathways.read_pathway_models(_models(spark, data_dir))
 
 
 def select_provider_models(spark, data_dir):
@@ -446,7 +470,7 @@ def load_organisms(spark, data_dir):
 
 
 def remap_taxa(spark, data_dir):
-    return reference_data.remap_taxa(_t(spark, data_dir, "gaf_line"), _t(spark, data_dir, "prop"))
+    return reference_data.remap_taxa(_t(spark, data_dir, "gaf_line"))
 
 
 def route_xrefs(spark, data_dir):
@@ -460,7 +484,8 @@ def check_extension_relations(spark, data_dir):
 
 
 def check_term_names(spark, data_dir):
-    return reference_data.check_term_names(_t(spark, data_dir, "term"))
+    term = _t(spark, data_dir, "term")
+    return reference_data.check_term_names(term, reference_data.extension_targets(term))
 
 
 def seed_vocabularies(spark, data_dir):
@@ -474,13 +499,14 @@ def default_evidence(spark, data_dir):
 
 def load_references(spark, data_dir):
     return reference_data.merge_references(_t(spark, data_dir, "pub"),
-                                           reference_data.cited_references(_t(spark, data_dir, "gaf_line")))
+                                           reference_data.cited_references(_t(spark, data_dir, "gaf_line")),
+                                           _t(spark, data_dir, "prop"), _t(spark, data_dir, "term"))
 
 
 def apply_names_and_products(spark, data_dir):
     updates = reference_data.name_updates_from_lines(_t(spark, data_dir, "gaf_line"))
     return reference_data.apply_names_and_products(_t(spark, data_dir, "feature"), _t(spark, data_dir, "term"),
-                                                   updates)
+                                                   _t(spark, data_dir, "prop"), updates)
 
 
 def attach_property(spark, data_dir):
@@ -492,5 +518,5 @@ def attach_property(spark, data_dir):
 def facet_counts(spark, data_dir):
     features = _t(spark, data_dir, "feature")
     types = _t(spark, data_dir, "term").select(F.col("cvterm_id").alias("type_id"), F.col("name").alias("type"))
-    rows = features.join(F.broadcast(types), "type_id", "left")
+    rows = features.join(types, "type_id", "left")
     return reference_data.facet_counts(rows, ["organism_id", "type", "is_obsolete"])

@@ -26,8 +26,8 @@ def read_gaf_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     how Spark splits the input.  Files are spread over tasks.
     """
     raw = spark.read.text(paths, wholetext=True).select(F.input_file_name().alias("file"), "value")
-    return raw.select("file", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "text")) \
-        .select("file",(F.col("pos") + 1).cast("bigint").alias("line_no"),
+    return raw.select("file", F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("pos", "text")) \
+        .select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"),
                 F.regexp_replace("text", "\r$", "").alias("text"))
 
 

@@ -99,7 +99,8 @@ def assign_feature_blocks(lines: DataFrame) -> DataFrame:
               .join(inside.select(*RECORD).distinct(), RECORD, "left_semi"))
     w = Window.partitionBy(*RECORD).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     filled = (marked.select(*RECORD, "line_no", "text", "_is_ft",
-                            F.last(F.struct("feature_key", "feature_no", "in_qualifiers"), ignorenulls=True)
+                            F.last(F.when(F.col("_is_ft"), F.struct("feature_key", "feature_no", "in_qualifiers")),
+                                   ignorenulls=True)
                             .over(w).alias("_s"))
               .filter(~F.col("_is_ft"))
               .select(*RECORD, "line_no", "text", F.col("_s.feature_key").alias("feature_key"),

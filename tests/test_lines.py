@@ -93,6 +93,13 @@ def genome_lines(spark):
     return table(spark, "genome_line", [("g1", 1, i + 1, t) for i, t in enumerate(RECORD)])
 
 
+def test_other_lines_within_a_feature_table_keep_its_state(spark):
+    record = ["ID   R", "FT   gene            1..9", "XX", "FT                   /gene=\"a\"", "XX", "FT   CDS             1..9", "//"]
+    lines = table(spark, "genome_line", [("g1", 1, i + 1, t) for i, t in enumerate(record)])
+    state = {r.line_no: (r.feature_key, r.feature_no, r.in_qualifiers) for r in genome.assign_feature_blocks(lines).collect()}
+    assert state[3] == ("gene", 1, False) and state[5] == ("gene", 1, True) and state[7][:2] == ("CDS", 2)
+
+
 def test_read_genome_features_parses_locations_and_qualifiers(spark):
     feats = {r.feature_no: r for r in genome.read_genome_features(genome_lines(spark)).collect()}
     cds = feats[2]

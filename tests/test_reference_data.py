@@ -1,16 +1,44 @@
 """Configured lookups on invented rows."""
 
 from genoweave.operators import reference_data
-from tests.helpers import rows, table
+from tests.helpers import rows, table, warehouse
 
 
-def test_retired_taxa_map_onto_the_smallest_taxon(spark):
+def test_retired_taxa_take_the_id_that_replaces_them(spark):
+    line = ["FX", "FXgn1", "s", "", "GO:1", "PMID:1", "IDA", "", "P", "", "", "gene"]
+    gaf = table(spark, "gaf_line", [("f", 1, "\t".join([*line, "taxon:70235"])), ("f", 2, "\t".join([*line, "taxon:1"]))])
+    out = reference_data.remap_taxa(gaf, {"taxon:70235": "taxon:70234"})
+    assert rows(out, "line_no", "taxon", "remapped") == [(1, "taxon:70234", True), (2, "taxon:1", False)]
+
+
+def test_an_organism_has_a_taxon_only_if_it_has_one(spark):
     prop = table(spark, "prop", [(1, "organism", 16, 29, "70235", 0), (2, "organism", 16, 29, "70234", 0),
                                  (3, "organism", 11, 29, "70001", 0)])
-    assert rows(reference_data.taxon_remap_from_organisms(prop), "old_taxon", "new_taxon") == [
-        ("taxon:70235", "taxon:70234")]
-    org = reference_data.organism_taxa(prop)
-    assert rows(org, "organism_id", "taxonid") == [(11, "70001"), (16, None)]
+    assert rows(reference_data.organism_taxa(prop), "organism_id", "taxonid") == [(11, "70001"), (16, None)]
+
+
+def test_new_names_reach_only_genes_of_the_organism_they_are_for(spark):
+    wh = warehouse(spark, feature=[(1, 11, 1, "g1", "old"), (2, 12, 1, "g1", "other")],
+                   prop=[(1, "organism", 11, 29, "70001", 0), (2, "organism", 12, 29, "70002", 0)])
+    updates = spark.createDataFrame([("g1", "new", "enzyme")], "uniquename string, name string, product string")
+    out = reference_data.apply_names_and_products(wh.feature, wh.term, wh.prop, updates, "taxon:70001")
+    assert rows(out, "feature_id", "name", "product") == [(1, "new", "enzyme")]
+
+
+def test_term_uses_are_checked_by_accession_and_name(spark):
+    term = table(spark, "term", [(1, "v", "GO:1", "binding", None, False, None)])
+    used = spark.createDataFrame([("a", "GO:1", "binding"), ("b", "GO:2", None), ("c", None, "nothing"),
+                                  ("d", "GO:1", None)], "row_key string, accession string, name string")
+    assert rows(reference_data.check_term_names(term, used), "row_key", "rule") == [
+        ("b", "unknown_accession"), ("c", "unknown_name")]
+
+
+def test_references_keep_their_properties(spark):
+    wh = warehouse(spark, prop=[(1, "publication", 5, 28, "community", 0)], pub=[(5, "PMID:1", "t")])
+    refs = spark.createDataFrame([("PMID:1",), ("PMID:2",)], "uniquename string")
+    out = {r.uniquename: r for r in reference_data.merge_references(wh.pub, refs, wh.prop, wh.term).collect()}
+    assert out["PMID:1"].properties == {"canto_curator_role": ["community"]} and not out["PMID:1"].added
+    assert out["PMID:2"].properties == {} and out["PMID:2"].added
 
 
 def test_xrefs_route_by_prefix_and_unknown_prefixes_are_rejected(spark):
