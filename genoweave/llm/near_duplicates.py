@@ -1,12 +1,15 @@
 """Groups of documents whose word shingles overlap by a Jaccard similarity of at least a threshold.
 
 The overlap of all documents is the product of the document-by-shingle matrix
-with its transpose, taken in blocks that can hold a non-zero entry above the
-threshold and in no others:
+with its transpose.  Only blocks that can hold an entry above the threshold are
+multiplied:
 
 * Equal shingle sets are one row of the matrix, however many documents have them.
-* Two sets that are similar enough share one of their rarest shingles: with the
-  shingles of both in one common order, rarest first, already the first
+* A similar set has all but a bounded number of a set's shingles.  So a row with
+  more shingles than that which no other row has is left out.  Half of all
+  possible shingles, the same half for all documents, tell this of most rows.
+* Among the rest, two similar sets meet in one of their rarest shingles: with
+  all shingles in one order, rarest first, already the first
   ``n - ceil(t * n) + 1`` of each must meet.  Sets that meet there form a cluster.
 * A cluster is cut into blocks of rows.  Every pair of blocks is multiplied in
   one task, which adds up the overlap counts and discards pairs whose sizes or
@@ -24,14 +27,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from genoweave.llm.components import connected_components
 from genoweave.llm.shingles import mix, shingle_sets
 from genoweave.llm.tables import stored
 
-COMMON_SHINGLES = 1 << 17  # length of the list that moves common shingles last; results do not depend on it
-PARTS = 64  # into which the documents of a common shingle are dealt
+SAMPLED = np.uint64(1 << 63)  # hashes below this are half of all
 BLOCK = 512  # rows of a block
 COLUMNS = 4096  # shingles multiplied at a time
 
@@ -40,63 +41,60 @@ def _signature(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles ^ np.uint64(len(shingles))).sum()], dtype=np.uint64)).view(np.int64)[0])
 
 
-def _common_shingles(texts: DataFrame, size: int) -> np.ndarray:
-    """The shingles that most documents share, most frequent last, from counts that the tasks have summed."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column(0), size))
-            found, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
-            yield pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)),
-                                              pa.array(n[n > 1].astype(np.int64))], names=["shingle", "n"])
-
-    rows = (texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-            .where("n >= 8").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas())
-    return rows["shingle"].to_numpy(np.int64)[::-1].copy().view(np.uint64)
-
-
-def _rarest(texts: DataFrame, common: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Per document: number of shingles, signature of the set, and the shingles in which a similar set must meet it."""
-    order = np.argsort(common)
-    ordered = common[order]
-
+def _describe(texts: DataFrame, size: int, part: str) -> DataFrame:
+    """Per document the number of its shingles, the signature of their set, and ``part`` of them: none, sample or all."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, signatures, rare, frequent = [], [], [], []
+            sizes, signatures, held = [], [], []
             for shingles in shingle_sets(batch.column(1), size):
-                n = len(shingles)
-                sizes.append(n)
-                signatures.append(_signature(shingles) if n else None)
-                rank = np.full(n, -1)
-                if len(ordered) and n:
-                    at = np.minimum(np.searchsorted(ordered, shingles), len(ordered) - 1)
-                    rank = np.where(ordered[at] == shingles, order[at], -1)
-                first = np.argsort(rank, kind="stable")[:n + (-percent * n // 100) + 1 if n else 0]
-                rare.append(shingles[first[rank[first] < 0]].view(np.int64))
-                frequent.append(shingles[first[rank[first] >= 0]].view(np.int64))
+                sizes.append(len(shingles))
+                signatures.append(_signature(shingles) if len(shingles) else None)
+                end = {"none": 0, "sample": np.searchsorted(shingles, SAMPLED), "all": len(shingles)}[part]
+                held.append(shingles[:end].view(np.int64))
+            ends = np.cumsum([0, *map(len, held)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*held, np.zeros(0, np.int64)])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()),
-                 pa.array(rare, pa.list_(pa.int64())), pa.array(frequent, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "signature", "rare", "frequent"])
-
-    return texts.mapInArrow(describe, "doc_id long, n_shingles long, signature long, rare array<long>, "
-                                      "frequent array<long>")
-
-
-def _meeting(described: DataFrame) -> DataFrame:
-    """Edges between signatures that share one of their rarest shingles.
-
-    Each shingle ties its signatures to the smallest one.  Those of a common
-    shingle are first tied within ``PARTS`` parts.
-    """
-    rare = described.select("signature", F.explode("rare").alias("shingle"), F.lit(0).alias("part"))
-    frequent = described.select("signature", F.explode("frequent").alias("shingle"),
-                                (F.pmod("signature", F.lit(PARTS)) + 1).cast("int").alias("part"))
-    within = rare.unionByName(frequent.distinct()).select("signature", "shingle", "part", F.min("signature").over(
-        Window.partitionBy("shingle", "part")).alias("hub"))
-    hubs = frequent.groupBy("shingle", "part").agg(F.min("signature").alias("signature"))
-    across = hubs.select("signature", F.min("signature").over(Window.partitionBy("shingle")).alias("hub"))
-    return within.select("signature", "hub").unionByName(across).where("signature != hub").distinct() \
-        .select(F.col("signature").alias("a"), F.col("hub").alias("b"))
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), lists],
+                names=["doc_id", "n_shingles", "signature", "shingles"])
+
+    return texts.select("doc_id", "text").mapInArrow(
+        describe, "doc_id long, n_shingles long, signature long, shingles array<long>")
+
+
+def _spare(n, percent: int):
+    """How many of its ``n`` shingles a set can have that a similar set lacks."""
+    return n - F.ceil(n * percent / 100)
+
+
+def _comparable_sets(texts: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
+    """The shingles of one document of each set that may have a similar one."""
+    own = (_describe(texts, size, "sample").where("signature is not null")
+           .select("signature", F.explode("shingles").alias("shingle"))
+           .groupBy("shingle").agg(F.min("signature").alias("signature"), F.max("signature").alias("other"))
+           .where("signature = other").groupBy("signature").agg(F.count("*").alias("n_own")))
+    chosen = (described.where("signature is not null and doc_id is not null").groupBy("signature")
+              .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(own, "signature", "left")
+              .where(F.coalesce("n_own", F.lit(0)) <= _spare(F.col("n"), percent)))
+    chosen = stored(chosen.select("signature", "doc_id"), "comparable-documents")
+    # A repeated id may bring further texts; each is compared once, by its signature.
+    loaded = _describe(texts.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi"), size, "all")
+    return stored(loaded.where("signature is not null").dropDuplicates(["signature"]), "shingle-sets")
+
+
+def _meeting(sets: DataFrame, percent: int) -> DataFrame:
+    """Edges that tie all sets which share one of their rarest shingles to the smallest of them."""
+    entries = sets.select("signature", "n_shingles", F.explode("shingles").alias("shingle"))
+    frequency = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = entries.join(frequency, "shingle").groupBy("signature", "n_shingles").agg(
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    # The shingles that no other set has come first and meet nothing.
+    left = _spare(F.col("n_shingles"), percent) + 1 - (F.col("n_shingles") - F.size("shared"))
+    rarest = shared.where(left > 0).select("signature", F.explode(F.slice("shared", 1, left.cast("int"))).alias("s")) \
+        .select("signature", "s.shingle")
+    rarest = stored(rarest, "rarest-shingles")
+    hubs = rarest.groupBy("shingle").agg(F.min("signature").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    return rarest.join(hubs, "shingle").where("signature != hub").select(
+        F.col("signature").alias("a"), F.col("hub").alias("b")).distinct()
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -142,42 +140,25 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     distinct shingles of ``size`` words; ``component_id`` is the smallest id
     that links lead to, and ``n_links`` the number of different shingle sets
     linked with the document's own.  A text of fewer words is one shingle.
-    Null, empty and blank texts have none and are linked with nothing, as are
-    rows without an id (their ``component_id`` is null).  Repeated rows are in
-    one group.  Other columns are not read.
+    Null, empty and blank texts have none and are linked with nothing.  The
+    ``component_id`` of rows without an id is null.  Repeated rows are in one
+    group.  Other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    common = _common_shingles(texts, size)
-    described = stored(_rarest(texts, common, size, percent), "shingle-prefixes")
-    sets = described.where("signature is not null and doc_id is not null")
-    clusters = stored(connected_components(_meeting(sets)), "clusters")
-    first = sets.groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
+    described = stored(_describe(texts, size, "none").drop("shingles"), "described-documents")
+    sets = _comparable_sets(texts, described, size, percent)
+    clusters = stored(connected_components(_meeting(sets, percent)), "clusters")
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = stored(first.join(clusters, F.col("signature") == F.col("node")).join(blocks, "component")
-                     .select("doc_id", "signature", "component", "blocks"), "cluster-members")
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shingles = list(shingle_sets(batch.column(4), size))
-            # A repeated id may bring a text that is not the member's.
-            own = pa.array([len(s) > 0 and _signature(s) == want
-                            for s, want in zip(shingles, batch.column(1).to_pylist())], pa.bool_())
-            held = pa.array([s.tobytes() for s in shingles], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], held],
-                                             names=["doc_id", "signature", "component", "blocks", "shingles"]).filter(own)
-
-    loaded = (members.join(texts, "doc_id").select("doc_id", "signature", "component", "blocks", "text")
-              .mapInArrow(load, "doc_id long, signature long, component long, blocks int, shingles binary"))
-    cells = loaded.withColumn("block", F.pmod("signature", F.col("blocks")).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    members = sets.join(clusters.join(blocks, "component"), F.col("signature") == F.col("node")).withColumn(
+        "block", F.pmod("signature", F.col("blocks")).cast("int"))
+    cells = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block",
-        "doc_id", "shingles")
+        "signature", "shingles")
 
     def multiply(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.drop_duplicates("doc_id")
         i, j = cell["i"].iloc[0], cell["j"].iloc[0]
         (ids, left), (others, right) = (
-            (part["doc_id"].to_numpy(), [np.frombuffer(s, dtype=np.uint64) for s in part["shingles"]])
+            (part["signature"].to_numpy(), [np.asarray(s, dtype=np.int64).view(np.uint64) for s in part["shingles"]])
             for part in (cell[cell["block"] == i], cell[cell["block"] == j]))
         if not left or not right:
             return pd.DataFrame({"node": [], "root": [], "n_links": []}, dtype=np.int64)
@@ -196,8 +177,11 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
                    "links")
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    groups = first.join(linked.join(degrees, "node"), F.col("doc_id") == F.col("node"), "left") \
-        .select("signature", F.coalesce("component", "doc_id").alias("component_id"), "n_links")
-    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return described.select("doc_id", "n_shingles", "signature").join(groups, "signature", "left").select(
+    first = described.where("signature is not null").groupBy("signature").agg(F.min("doc_id").alias("first_id"))
+    linked = linked.join(degrees, "node").join(first, F.col("signature") == F.col("node"))
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest"))
+    linked = linked.join(smallest, "component").select("signature", "smallest", "n_links")
+    groups = first.join(linked, "signature", "left")
+    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "first_id", "doc_id"))
+    return described.join(groups, "signature", "left").select(
         "doc_id", "n_shingles", own.alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
