@@ -35,10 +35,12 @@ AT_ONCE = 16 << 20  # bytes of text in which equal stretches are looked for at o
 STRETCHES = 40_000  # in a bucket
 _BYTE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
+_POWERS = np.multiply.accumulate(np.full(2 * CHUNK, _BASE, dtype=np.uint64))
+_INVERSES = np.multiply.accumulate(np.full(2 * CHUNK, pow(_BASE, -1, 1 << 64), dtype=np.uint64))
 
 
 def _stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of ``length``-byte strings with one anchor: text number, first string, number of strings, anchor hash.
+    """Runs of ``length``-byte strings with one anchor: text number, first string, number of strings, anchor hash, hash of the run.
 
     Works through chunks that overlap by less than one string, so memory is bounded for texts of any size.
     """
@@ -75,7 +77,9 @@ def _stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tu
             continue
         total = np.concatenate(([0], np.cumsum(whole)))
         counts = total[np.append(first[1:], len(whole))] - total[first]
-        yield text[first], starts[first], counts, grams[places[first]]
+        sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE[part] * _POWERS[:len(part)], dtype=np.uint64)))
+        runs = mix((sums[first + counts + length - 1] - sums[first]) * _INVERSES[first] + counts.astype(np.uint64))
+        yield text[first], starts[first], counts, grams[places[first]], runs
 
 
 def _shared_cells(texts: DataFrame, length: int) -> np.ndarray:
@@ -83,7 +87,7 @@ def _shared_cells(texts: DataFrame, length: int) -> np.ndarray:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(anchor >> np.uint64(64 - CELL_BITS)) << np.uint64(32) | text.astype(np.uint64)
-                     for text, _, _, anchor in _stretches(*text_bytes(batch.column(0)), length)]
+                     for text, _, _, anchor, _ in _stretches(*text_bytes(batch.column(0)), length)]
             if not found:
                 continue
             cells, times = np.unique(np.unique(np.concatenate(found)) >> np.uint64(32), return_counts=True)
@@ -122,28 +126,33 @@ def _candidates(texts: DataFrame, shared: np.ndarray, length: int) -> DataFrame:
             data, bounds = text_bytes(batch.column(2))
             ids = batch.column(0).to_numpy()
             raw = data.tobytes()
-            least: dict[bytes, int] = {}
-            rows = []
-            for text, starts, counts, anchors in _stretches(data, bounds, length):
+            parts = []
+            for text, starts, counts, anchors, runs in _stretches(data, bounds, length):
                 cells = anchors >> np.uint64(64 - CELL_BITS)
-                hit = np.flatnonzero(shared[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8) & 1)
-                for t, s, n, anchor in zip(text[hit].tolist(), starts[hit].tolist(), counts[hit].tolist(),
-                                           anchors[hit].view(np.int64).tolist()):
-                    stretch = raw[s:s + n + length - 1]
-                    rows.append((t, s, n, anchor, stretch))
-                    if ids[t] < least.get(stretch, ids[t] + 1):
-                        least[stretch] = ids[t]
-            for at in range(0, len(rows), 100_000):
-                text, starts, counts, anchors, stretches = zip(*rows[at:at + 100_000])
-                text = np.array(text)
-                sent = [s if ids[t] == least[s] else None for t, s in zip(text.tolist(), stretches)]
+                hit = shared[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8) & 1 == 1
+                parts.append([x[hit] for x in (text, starts, counts, anchors, runs)])
+            if not parts:
+                continue
+            text, starts, counts, anchors, runs = map(np.concatenate, zip(*parts))
+            order = np.lexsort((ids[text], runs))
+            first = np.flatnonzero(np.append(True, np.diff(runs[order]) != 0)) if len(order) else order
+            least = np.empty(len(order), dtype=np.int64)
+            least[order] = np.repeat(ids[text[order[first]]], np.diff(np.append(first, len(order))))
+            sent = ids[text] == least
+            ends = starts + counts + length - 1
+            for at in range(0, len(text), 50_000):
+                of = slice(at, at + 50_000)
+                stretches = [raw[a:b] if s else None
+                             for a, b, s in zip(starts[of].tolist(), ends[of].tolist(), sent[of].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[text]), batch.column(1).take(pa.array(text)),
-                     pa.array(np.array(starts) - bounds[text]), pa.array(counts, pa.int32()),
-                     pa.array(anchors, pa.int64()), pa.array(sent, pa.binary())],
-                    names=["doc_id", "text_key", "start", "n", "anchor", "stretch"])
+                    [pa.array(ids[text[of]]), batch.column(1).take(pa.array(text[of])),
+                     pa.array(starts[of] - bounds[text[of]]), pa.array(counts[of].astype(np.int32)),
+                     pa.array(anchors[of].view(np.int64)), pa.array(runs[of].view(np.int64)),
+                     pa.array(stretches, pa.binary())],
+                    names=["doc_id", "text_key", "start", "n", "anchor", "run", "stretch"])
 
-    return texts.mapInArrow(scan, "doc_id long, text_key long, start long, n int, anchor long, stretch binary")
+    return texts.mapInArrow(
+        scan, "doc_id long, text_key long, start long, n int, anchor long, run long, stretch binary")
 
 
 def later_copies(stretches: list[bytes], documents: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -170,27 +179,37 @@ def later_copies(stretches: list[bytes], documents: np.ndarray, length: int) ->
     return of[later], place[later]
 
 
-def _find_later(group: pd.DataFrame, length: int) -> pd.DataFrame:
+def _least(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every row the smallest and the largest value among the rows with its key."""
+    order = np.lexsort((values, keys))
+    first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+    sizes = np.diff(np.append(first, len(order)))
+    least, most = np.empty((2, len(order)), dtype=values.dtype)
+    least[order] = np.repeat(values[order[first]], sizes)
+    most[order] = np.repeat(values[order[first + sizes - 1]], sizes)
+    return least, most
+
+
+def _find_later(group: pa.Table, length: int) -> pa.Table:
     """Runs of strings under the anchors of one bucket that an earlier document has."""
     columns = ["doc_id", "text_key", "start", "n"]
-    group = group[group.groupby("anchor")["doc_id"].transform("nunique") > 1]
-    if group.empty:
-        return group[columns]
-    smallest = group.groupby("stretch")["doc_id"].transform("min")
-    whole = group[group["doc_id"] > smallest]
-    # What is left are first copies; they can only repeat parts of other stretches.
-    rest = group[group["doc_id"] == smallest]
-    rest = rest[rest.groupby("anchor")["stretch"].transform("nunique") > 1].reset_index(drop=True)
-    if rest.empty:
-        return whole[columns]
-    of, place = later_copies(rest["stretch"].tolist(), rest["doc_id"].to_numpy(), length)
-    begins = np.ones(len(of), dtype=bool)
-    begins[1:] = (of[1:] != of[:-1]) | (place[1:] != place[:-1] + 1)
-    first = np.flatnonzero(begins)
-    parts = rest.loc[of[first], columns].copy()
-    parts["start"] += place[first]
-    parts["n"] = np.diff(np.append(first, len(of)))
-    return pd.concat([whole[columns], parts])
+    docs, anchors, runs = (group.column(name).to_numpy() for name in ("doc_id", "anchor", "run"))
+    smallest, _ = _least(runs, docs)
+    whole = docs > smallest
+    # The rest are first copies.  They can only repeat parts of other stretches under their anchor.
+    (least, most), (one, other) = _least(anchors, docs), _least(anchors, runs)
+    found = [group.filter(pa.array(whole)).select(columns)]
+    rest = group.filter(pa.array(~whole & (least != most) & (one != other)))
+    if rest.num_rows:
+        of, place = later_copies(rest.column("stretch").to_pylist(), rest.column("doc_id").to_numpy(), length)
+        begins = np.ones(len(of), dtype=bool)
+        begins[1:] = (of[1:] != of[:-1]) | (place[1:] != place[:-1] + 1)
+        first = np.flatnonzero(begins)
+        parts = rest.select(columns).take(pa.array(of[first]))
+        starts = parts.column("start").to_numpy() + place[first]
+        sizes = np.diff(np.append(first, len(of))).astype(np.int32)
+        found.append(parts.set_column(2, "start", pa.array(starts)).set_column(3, "n", pa.array(sizes)))
+    return pa.concat_tables([table.cast(found[0].schema) for table in found])
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
@@ -210,8 +229,8 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     found = stored(_candidates(known, _shared_cells(known, length), length), "repeat-candidates")
     buckets = found.where("stretch is not null").agg(F.ceil(F.count("*") / STRETCHES)).first()[0] or 1
     later = (found.where("stretch is not null").withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
-             .groupBy("bucket").applyInPandas(lambda group: _find_later(group, length),
-                                              "doc_id long, text_key long, start long, n int"))
+             .groupBy("bucket").applyInArrow(lambda group: _find_later(group, length),
+                                             "doc_id long, text_key long, start long, n int"))
     runs = (found.where("stretch is null").select("doc_id", "text_key", "start", "n").unionByName(later)
             .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "n")).alias("runs")))
     runs = stored(runs, "repeat-runs")
