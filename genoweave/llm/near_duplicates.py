@@ -6,8 +6,9 @@ multiplied:
 
 * Equal shingle sets are one row of the matrix, however many documents have them.
 * A similar set has all but a bounded number of a set's shingles.  So a row with
-  more shingles than that which no other row has is left out.  Half of all
-  possible shingles, the same half for all documents, tell this of most rows.
+  more shingles than that which no other row has is left out.  Three
+  quarters of all possible shingles, the same for all documents, tell this of
+  most rows.
 * Among the rest, two similar sets meet in one of their rarest shingles: with
   all shingles in one order, rarest first, already the first
   ``n - ceil(t * n) + 1`` of each must meet.  Sets that meet there form a cluster.
@@ -32,7 +33,7 @@ from genoweave.llm.components import connected_components
 from genoweave.llm.shingles import mix, shingle_sets
 from genoweave.llm.tables import stored
 
-SAMPLED = np.uint64(1 << 63)  # hashes below this are half of all
+SAMPLED = np.uint64(3 << 62)  # hashes below this are three quarters of all
 BLOCK = 512  # rows of a block
 COLUMNS = 4096  # shingles multiplied at a time
 
@@ -70,7 +71,8 @@ def _comparable_sets(texts: DataFrame, described: DataFrame, size: int, percent:
     """The shingles of one document of each set that may have a similar one."""
     own = (_describe(texts, size, "sample").where("signature is not null")
            .select("signature", F.explode("shingles").alias("shingle"))
-           .groupBy("shingle").agg(F.min("signature").alias("signature"), F.max("signature").alias("other"))
+           # Forty bits move less data.  Two shingles that fall together only make a row look less distinct.
+           .groupBy(F.shiftrightunsigned("shingle", 24).alias("shingle")).agg(F.min("signature").alias("signature"), F.max("signature").alias("other"))
            .where("signature = other").groupBy("signature").agg(F.count("*").alias("n_own")))
     chosen = (described.where("signature is not null and doc_id is not null").groupBy("signature")
               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(own, "signature", "left")
