@@ -28,7 +28,7 @@ from genoweave.llm.shingles import mix, text_bytes, text_slices
 from genoweave.llm.tables import stored
 
 GRAM = 20  # bytes of the short strings among which the anchor is chosen
-CELL_BITS = 28  # the bitmap has 2**28 cells (32 MB) at every data size; a full one only saves less work
+CELL_BITS = 29  # the bitmap has 2**29 cells (64 MB) at every data size; a full one only saves less work
 SEGMENT_BITS = 18
 CHUNK = 1 << 20
 AT_ONCE = 16 << 20  # bytes of text in which equal stretches are looked for at once
@@ -79,7 +79,8 @@ def _stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tu
         counts = total[np.append(first[1:], len(whole))] - total[first]
         sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE[part] * _POWERS[:len(part)], dtype=np.uint64)))
         runs = mix((sums[first + counts + length - 1] - sums[first]) * _INVERSES[first] + counts.astype(np.uint64))
-        yield text[first], starts[first], counts, grams[places[first]], runs
+        # The smallest hashes lie close together; mixed again, they spread over all cells.
+        yield text[first], starts[first], counts, mix(grams[places[first]] + np.uint64(1)), runs
 
 
 def _shared_cells(texts: DataFrame, length: int) -> np.ndarray:
