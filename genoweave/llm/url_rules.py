@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genoweave.llm.shingles import mix
 from genoweave.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -39,19 +40,23 @@ def url_path(url: Column) -> Column:
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """Bits, by 64-bit words, and how many of them each key sets."""
+    """Bits, by 64-bit words, how many of them each key sets, and the level of the cascade, which picks the hashes."""
 
     words: np.ndarray
     n_hashes: int
+    level: int
 
     def contains(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         found = np.ones(len(first), dtype=bool)
-        for bit in _bits(first, second, self.n_hashes, len(self.words) * 64):
+        for bit in _bits(first, second, self.n_hashes, len(self.words) * 64, self.level):
             found &= (self.words[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
         return found
 
 
-def _bits(first: np.ndarray, second: np.ndarray, n_hashes: int, size: int):
+def _bits(first: np.ndarray, second: np.ndarray, n_hashes: int, size: int, level: int):
+    # Two keys that collide at one level must not collide at the next, or the cascade would never end.
+    first = mix(first + np.uint64(level))
+    second = mix(second ^ first)
     for i in range(n_hashes):
         yield (first + np.uint64(i) * (second | np.uint64(1))) % np.uint64(size)
 
@@ -60,7 +65,7 @@ def _hashes(key: Column) -> list[Column]:
     return [F.xxhash64(key), F.xxhash64(key, F.lit("second"))]
 
 
-def build_filter(keys: DataFrame, n_keys: int, n_hashes: int = 7) -> BloomFilter:
+def build_filter(keys: DataFrame, n_keys: int, level: int = 0, n_hashes: int = 7) -> BloomFilter:
     """A filter of about 10 bits a key over column ``key``, joined from parts that the tasks fill."""
     n_words = max(1, -(-n_keys * 10 // 64))
     if n_words * 8 > MAX_FILTER_BYTES:
@@ -69,7 +74,7 @@ def build_filter(keys: DataFrame, n_keys: int, n_hashes: int = 7) -> BloomFilter
     @F.pandas_udf("array<struct<word:long,bits:long>>")
     def set_bits(first: pd.Series, second: pd.Series) -> pd.Series:
         a, b = first.to_numpy(np.int64).view(np.uint64), second.to_numpy(np.int64).view(np.uint64)
-        bits = np.stack(list(_bits(a, b, n_hashes, n_words * 64)), axis=1)
+        bits = np.stack(list(_bits(a, b, n_hashes, n_words * 64, level)), axis=1)
         masks = (np.uint64(1) << (bits & np.uint64(63))).view(np.int64)
         words = (bits >> np.uint64(6)).astype(np.int64)
         return pd.Series([[{"word": int(w), "bits": int(m)} for w, m in zip(*row)] for row in zip(words, masks)])
@@ -79,7 +84,7 @@ def build_filter(keys: DataFrame, n_keys: int, n_hashes: int = 7) -> BloomFilter
             .agg(F.expr("bit_or(bits)").alias("bits")).collect())
     for word, bits in rows:
         words[word] = bits
-    return BloomFilter(words.view(np.uint64), n_hashes)
+    return BloomFilter(words.view(np.uint64), n_hashes, level)
 
 
 @dataclass(frozen=True)
@@ -119,7 +124,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> FilterCascade:
         return FilterCascade(())
     outside = None
     while True:
-        levels.append(build_filter(inside, n_inside))
+        levels.append(build_filter(inside, n_inside, len(levels)))
         if outside is None:
             outside = _passing(universe.select("key").distinct(), levels[0]).join(inside, "key", "left_anti")
         else:

@@ -155,3 +155,9 @@ def test_a_cascade_is_exact_over_its_universe(spark):
     hashes = universe.select("key", *url_rules._hashes(F.col("key"))).toPandas()
     first, second = (hashes.iloc[:, i].to_numpy(np.int64).view(np.uint64) for i in (1, 2))
     assert (cascade.contains(first, second) == hashes["key"].str.endswith("7")).all() and len(cascade.levels) > 1
+
+
+def test_a_cascade_of_very_few_keys_ends(spark):
+    universe = spark.range(30000).select(F.concat(F.lit("k"), "id").alias("key"))
+    for n in (1, 3, 6):
+        assert url_rules.build_cascade(universe.where(F.col("key").isin([f"k{i}" for i in range(n)])), universe).levels
