@@ -30,28 +30,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoweave.llm.components import connected_components
-from genoweave.llm.shingles import mix, shingle_sets
+from genoweave.llm.shingles import mix, shingle_sets, text_slices
 from genoweave.llm.tables import stored
 
 SAMPLED = np.uint64(3 << 62)  # hashes below this are three quarters of all
 BLOCK = 512  # rows of a block
 COLUMNS = 4096  # shingles multiplied at a time
+AT_ONCE = 16 << 20  # bytes of text whose shingles are held at once
 
 
 def _signature(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles ^ np.uint64(len(shingles))).sum()], dtype=np.uint64)).view(np.int64)[0])
 
 
-def _describe(texts: DataFrame, size: int, part: str) -> DataFrame:
-    """Per document the number of its shingles, the signature of their set, and ``part`` of them: none, sample or all."""
+def _describe(texts: DataFrame, size: int, with_shingles: bool) -> DataFrame:
+    """Per document the number of its shingles, the signature of their set, and the shingles themselves if wanted."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, signatures, held = [], [], []
             for shingles in shingle_sets(batch.column(1), size):
                 sizes.append(len(shingles))
                 signatures.append(_signature(shingles) if len(shingles) else None)
-                end = {"none": 0, "sample": np.searchsorted(shingles, SAMPLED), "all": len(shingles)}[part]
-                held.append(shingles[:end].view(np.int64))
+                held.append(shingles[:len(shingles) if with_shingles else 0].view(np.int64))
             ends = np.cumsum([0, *map(len, held)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*held, np.zeros(0, np.int64)])))
             yield pa.RecordBatch.from_arrays(
@@ -62,6 +62,32 @@ def _describe(texts: DataFrame, size: int, part: str) -> DataFrame:
         describe, "doc_id long, n_shingles long, signature long, shingles array<long>")
 
 
+def _sampled_entries(texts: DataFrame, size: int) -> DataFrame:
+    """Which sets hold each of the sampled shingles: the smallest and the largest signature of every batch.
+
+    Two are enough to tell that a shingle has more than one set, so a shingle
+    of a third of all documents is two rows a batch.
+    """
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 0, AT_ONCE):
+            found = [(s[:np.searchsorted(s, SAMPLED)], _signature(s)) for s in shingle_sets(batch.column(0), size) if len(s)]
+            # Forty bits move less data.  Two shingles that fall together only make a row look less distinct.
+            shingles = np.concatenate([np.zeros(0, np.uint64), *[s for s, _ in found]]) >> np.uint64(24)
+            if not len(shingles):
+                continue
+            signatures = np.repeat(np.array([g for _, g in found]), [len(s) for s, _ in found])
+            order = np.argsort(shingles)
+            shingles, signatures = shingles[order].view(np.int64), signatures[order]
+            first = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+            least, most = np.minimum.reduceat(signatures, first), np.maximum.reduceat(signatures, first)
+            more = least != most
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([shingles[first], shingles[first[more]]])),
+                 pa.array(np.concatenate([least, most[more]]))], names=["shingle", "signature"])
+
+    return texts.select("text").mapInArrow(entries, "shingle long, signature long")
+
+
 def _spare(n, percent: int):
     """How many of its ``n`` shingles a set can have that a similar set lacks."""
     return n - F.ceil(n * percent / 100)
@@ -69,17 +95,16 @@ def _spare(n, percent: int):
 
 def _comparable_sets(texts: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
     """The shingles of one document of each set that may have a similar one."""
-    own = (_describe(texts, size, "sample").where("signature is not null")
-           .select("signature", F.explode("shingles").alias("shingle"))
-           # Forty bits move less data.  Two shingles that fall together only make a row look less distinct.
-           .groupBy(F.shiftrightunsigned("shingle", 24).alias("shingle")).agg(F.min("signature").alias("signature"), F.max("signature").alias("other"))
+    # Dealt before they are grouped, the entries travel with one signature each instead of two.
+    own = (_sampled_entries(texts, size).repartition("shingle")
+           .groupBy("shingle").agg(F.min("signature").alias("signature"), F.max("signature").alias("other"))
            .where("signature = other").groupBy("signature").agg(F.count("*").alias("n_own")))
     chosen = (described.where("signature is not null and doc_id is not null").groupBy("signature")
               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(own, "signature", "left")
               .where(F.coalesce("n_own", F.lit(0)) <= _spare(F.col("n"), percent)))
     chosen = stored(chosen.select("signature", "doc_id"), "comparable-documents")
     # A repeated id may bring further texts; each is compared once, by its signature.
-    loaded = _describe(texts.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi"), size, "all")
+    loaded = _describe(texts.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi"), size, True)
     return stored(loaded.where("signature is not null").dropDuplicates(["signature"]), "shingle-sets")
 
 
@@ -147,7 +172,7 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     group.  Other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    described = stored(_describe(texts, size, "none").drop("shingles"), "described-documents")
+    described = stored(_describe(texts, size, False).drop("shingles"), "described-documents")
     sets = _comparable_sets(texts, described, size, percent)
     clusters = stored(connected_components(_meeting(sets, percent)), "clusters")
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
