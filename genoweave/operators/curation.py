@@ -162,6 +162,26 @@ def approx_term_gene_counts(annotation: DataFrame, closure: DataFrame) -> DataFr
             .select("cvterm_id", F.coalesce("_exact", "_est").alias("n_features")))
 
 
+def approx_gene_counts_by_organism(annotation: DataFrame, closure: DataFrame, credited: DataFrame,
+                                   taxa: DataFrame) -> DataFrame:
+    """Estimated distinct genes per term and organism, annotated directly or through a descendant term.
+
+    ``credited`` tells which genes an annotated feature counts for
+    (``feature_id``, ``gene_feature_id``, ``organism_id``) and ``taxa`` the
+    taxon ids of each organism (``organism_id``, ``value``).  Only sketches of
+    the genes cross the network, one per term, organism and partition.
+    """
+    genes = (annotation.filter(~F.col("is_not")).select("feature_id", "cvterm_id").join(credited, "feature_id")
+             .select("cvterm_id", "gene_feature_id", "organism_id"))
+    lifted = genes.unionByName(genes.join(ancestors(closure), "cvterm_id")
+                               .select(F.col("ancestor_id").alias("cvterm_id"), "gene_feature_id", "organism_id"))
+    counts = lifted.groupBy("cvterm_id", "organism_id").agg(
+        F.approx_count_distinct("gene_feature_id", APPROX_RSD).cast("bigint").alias("n_genes"))
+    taxon_ids = taxa.groupBy("organism_id").agg(F.array_sort(F.collect_set("value")).alias("taxon_ids"))
+    return counts.join(taxon_ids, "organism_id", "left").select(
+        "cvterm_id", "organism_id", F.coalesce("taxon_ids", F.array().cast("array<string>")).alias("taxon_ids"), "n_genes")
+
+
 # ---------------------------------------------------------------------------
 # Evidence ranks
 

@@ -91,3 +91,13 @@ def gene_bridge(feature: DataFrame, feature_edge: DataFrame, term: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+def credited_genes(feature: DataFrame, feature_edge: DataFrame, term: DataFrame) -> DataFrame:
+    """``(feature_id, gene_feature_id, organism_id)``: every gene for itself, and the genes of all other features."""
+    genes = features_of_type(feature, term, "gene").select(F.col("feature_id").alias("gene_feature_id"), "organism_id")
+    others = gene_bridge(feature, feature_edge, term,
+                         (BRIDGE_TRANSCRIPT, BRIDGE_GENOTYPE, BRIDGE_GENOTYPE_INTERACTION))
+    return (others.select("feature_id", "gene_feature_id").distinct()
+            .unionByName(genes.select(F.col("gene_feature_id").alias("feature_id"), "gene_feature_id"))
+            .join(genes, "gene_feature_id").select("feature_id", "gene_feature_id", "organism_id"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from genoweave.operators import (annotation_lines, curation, evidence, genome_records, reports,
                                  sequences, terms, views)
-from genoweave.operators import pathways, reference_data
+from genoweave.operators import graph, pathways, properties, reference_data
 from genoweave.plans import builds, exports
 from genoweave.sources import curation_lists, fetched_records, gaf, genome, ontologies
 from genoweave.sources.tables import read_table, read_warehouse
@@ -352,6 +352,15 @@ def approx_term_gene_counts(spark, data_dir):
     return curation.approx_term_gene_counts(wh.annotation, closure)
 
 
+def approx_propagated_counts_by_taxon(spark, data_dir):
+    wh = read_warehouse(spark, data_dir)
+    taxa = properties.owner_props(wh.prop, wh.term, "organism", ["taxon_id"])
+    return curation.approx_gene_counts_by_organism(
+        wh.annotation, curation.ontology_closure(wh.term, wh.term_edge),
+        graph.credited_genes(wh.feature, wh.feature_edge, wh.term),
+        taxa.select(F.col("owner_id").alias("organism_id"), "value"))
+
+
 def add_reciprocal_annotations(spark, data_dir):
     wh = read_warehouse(spark, data_dir)
     return curation.reciprocal_annotations(wh.annotation, wh.prop, wh.term, wh.feature)
