@@ -102,20 +102,16 @@ def map_tag_text(lines: DataFrame, id_alias: DataFrame, prefix: str = SPECIES_TA
     that maps to ``''`` or ``0``, raises an error in the output column.
     """
     tag_re = f"{prefix}(.*)\""
-    tagged = lines.withColumn("_has", F.col("text").contains("/locus_tag=")
-                              & F.col("text").rlike(f'/locus_tag=.*{prefix}.*"'))
-    tagged = tagged.withColumn("_x", F.when(F.col("_has"), F.regexp_extract(
-        F.regexp_extract("text", "/locus_tag=(.*)$", 1), tag_re, 1)))
+    has_tag = F.col("text").contains("/locus_tag=") & F.col("text").rlike(f'/locus_tag=.*{prefix}.*"')
+    tagged = lines.filter(has_tag).withColumn(
+        "_x", F.regexp_extract(F.regexp_extract("text", "/locus_tag=(.*)$", 1), tag_re, 1))
     idmap = read_id_map(id_alias).select(F.col("alias").alias("_x"), F.col("gene_id").alias("_gid"))
-    keys = tagged.filter(F.col("_has")).select("_x").distinct().join(idmap, "_x", "left")
-    out = tagged.join(keys, "_x", "left")
     bad = F.col("_gid").isNull() | F.col("_gid").isin("", "0")
-    new_text = F.concat(F.regexp_extract("text", "^(.*/locus_tag=)", 1), F.lit('"'), F.col("_gid"), F.lit('"'))
-    text = (F.when(F.col("_has") & bad,
-                   F.raise_error(F.concat(F.lit("unmapped locus tag: "), F.col("_x"))).cast("string"))
-            .when(F.col("_has"), new_text)
-            .otherwise(F.col("text")))
-    return out.withColumn("text", text).drop("_has", "_x", "_gid")
+    mapped = F.when(bad, F.raise_error(F.concat(F.lit("unmapped locus tag: "), F.col("_x"))).cast("string")).otherwise(
+        F.concat(F.regexp_extract("text", "^(.*/locus_tag=)", 1), F.lit('"'), F.col("_gid"), F.lit('"')))
+    # Lines without a prefixed tag need no lookup and stay out of the join.
+    return lines.filter(~F.coalesce(has_tag, F.lit(False))).unionByName(
+        tagged.join(idmap, "_x", "left").withColumn("text", mapped).select(*lines.columns))
 
 
 def map_locus_tags(lines: DataFrame, id_alias: DataFrame, prefix: str = SPECIES_TAG_PREFIX) -> DataFrame:
