@@ -93,11 +93,24 @@ def gene_bridge(feature: DataFrame, feature_edge: DataFrame, term: DataFrame,
     return out.distinct()
 
 
-def credited_genes(feature: DataFrame, feature_edge: DataFrame, term: DataFrame) -> DataFrame:
-    """``(feature_id, gene_feature_id, organism_id)``: every gene for itself, and the genes of all other features."""
+def credited_genes(feature: DataFrame, feature_edge: DataFrame, term: DataFrame,
+                   paths: tuple[str, ...] = (BRIDGE_TRANSCRIPT, BRIDGE_GENOTYPE,
+                                             BRIDGE_GENOTYPE_INTERACTION)) -> DataFrame:
+    """``(feature_id, gene_feature_id, organism_id)``: every gene for itself, and the genes of features on ``paths``."""
     genes = features_of_type(feature, term, "gene").select(F.col("feature_id").alias("gene_feature_id"), "organism_id")
-    others = gene_bridge(feature, feature_edge, term,
-                         (BRIDGE_TRANSCRIPT, BRIDGE_GENOTYPE, BRIDGE_GENOTYPE_INTERACTION))
+    others = gene_bridge(feature, feature_edge, term, paths)
     return (others.select("feature_id", "gene_feature_id").distinct()
             .unionByName(genes.select(F.col("gene_feature_id").alias("feature_id"), "gene_feature_id"))
             .join(genes, "gene_feature_id").select("feature_id", "gene_feature_id", "organism_id"))
+
+
+def orthologs(feature: DataFrame, feature_edge: DataFrame, term: DataFrame) -> DataFrame:
+    """Distinct ``(gene_id, ortholog_id)`` of genes of different organisms, each pair in both directions."""
+    genes = features_of_type(feature, term, "gene").select("feature_id", "organism_id")
+    ends = edges_of_type(feature_edge, term, ["orthologous_to"]).select("subject_id", "object_id")
+    pairs = (ends.join(genes.toDF("subject_id", "_subject_organism"), "subject_id")
+             .join(genes.toDF("object_id", "_object_organism"), "object_id")
+             .filter("_subject_organism != _object_organism"))
+    return (pairs.select(F.col("subject_id").alias("gene_id"), F.col("object_id").alias("ortholog_id"))
+            .unionByName(pairs.select(F.col("object_id").alias("gene_id"), F.col("subject_id").alias("ortholog_id")))
+            .distinct())

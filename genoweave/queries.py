@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from genoweave.operators import (annotation_lines, curation, evidence, genome_records, reports,
                                  sequences, terms, views)
-from genoweave.operators import graph, pathways, properties, reference_data
+from genoweave.operators import gene_roles, graph, pathways, properties, reference_data
 from genoweave.plans import builds, exports
 from genoweave.sources import curation_lists, fetched_records, gaf, genome, ontologies
 from genoweave.sources.tables import read_table, read_warehouse
@@ -325,6 +325,33 @@ def export_gene_documents(spark, data_dir):
     return exports.gene_documents(read_warehouse(spark, data_dir))
 
 
+def export_annotation_file(spark, data_dir):
+    return exports.export_annotation_file(spark, read_warehouse(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Roles of genes
+
+
+def gene_characterisation_status(spark, data_dir):
+    """Also prints the number of genes of each status."""
+    status = builds.write_view(spark, "gene_characterisation_status",
+                               gene_roles.gene_characterisation_status(read_warehouse(spark, data_dir)))
+    for row in status.groupBy("status").count().orderBy("status").collect():
+        print(f"genes {row['status']}: {row['count']}")
+    return status
+
+
+def orthology_annotation_transfer(spark, data_dir):
+    wh = read_warehouse(spark, data_dir)
+    return gene_roles.orthology_annotation_transfer(wh, curation.ontology_closure(wh.term, wh.term_edge))
+
+
+def phenotype_process_enrichment(spark, data_dir):
+    wh = read_warehouse(spark, data_dir)
+    return gene_roles.phenotype_process_enrichment(wh, curation.ontology_closure(wh.term, wh.term_edge))
+
+
 # ---------------------------------------------------------------------------
 # Ontology and curation filters
 
@@ -458,6 +485,11 @@ def pathway_complex_members(spark, data_dir):
     return pathways.pathway_complex_members(_models(spark, data_dir))
 
 
+def pathway_gene_network(spark, data_dir):
+    return pathways.pathway_gene_network(_models(spark, data_dir), _t(spark, data_dir, "feature"),
+                                         _t(spark, data_dir, "term"))
+
+
 def pathway_context(spark, data_dir):
     return pathways.pathway_context(_models(spark, data_dir))
 
