@@ -6,9 +6,8 @@ multiplied:
 
 * Equal shingle sets are one row of the matrix, however many documents have them.
 * A similar set has all but a bounded number of a set's shingles.  So a row with
-  more shingles than that which no other row has is left out.  Three
-  quarters of all possible shingles, the same for all documents, tell this of
-  most rows.
+  more shingles than that which no other row has is left out.  Half of all
+  possible shingles, the same for all documents, tell this of most rows.
 * Among the rest, two similar sets meet in one of their rarest shingles: with
   all shingles in one order, rarest first, already the first
   ``n - ceil(t * n) + 1`` of each must meet.  Sets that meet there form a cluster.
@@ -33,7 +32,8 @@ from genoweave.llm.components import connected_components
 from genoweave.llm.shingles import mix, shingle_sets, text_slices
 from genoweave.llm.tables import stored
 
-SAMPLED = np.uint64(3 << 62)  # hashes below this are three quarters of all
+SAMPLED = np.uint64(1 << 63)  # hashes below this are half of all
+RANGE = 1 << 19  # shingles, sampled or not, for each range of hashes
 BLOCK = 512  # rows of a block
 COLUMNS = 4096  # shingles multiplied at a time
 AT_ONCE = 16 << 20  # bytes of text whose shingles are held at once
@@ -62,30 +62,88 @@ def _describe(texts: DataFrame, size: int, with_shingles: bool) -> DataFrame:
         describe, "doc_id long, n_shingles long, signature long, shingles array<long>")
 
 
-def _sampled_entries(texts: DataFrame, size: int) -> DataFrame:
-    """Which sets hold each of the sampled shingles: the smallest and the largest signature of every batch.
+def _packed(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of each value, all lowest bytes first; of sorted values the higher ones compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(len(values), 8)[:, :width].T.tobytes()
 
-    Two are enough to tell that a shingle has more than one set, so a shingle
-    of a third of all documents is two rows a batch.
+
+def _unpacked(data: bytes, width: int) -> np.ndarray:
+    values = np.zeros((len(data) // width, 8), dtype=np.uint8)
+    values[:, :width] = np.frombuffer(data, dtype=np.uint8).reshape(width, -1).T
+    return values.view("<u8").ravel()
+
+
+def _own_shingles(texts: DataFrame, size: int, n_shingles: int) -> DataFrame:
+    """For each set (``signature``) how many of the sampled shingles no other document was seen to have.
+
+    Every slice of the texts sends its shingles in order, packed, to the range
+    that they lie in, and gets back which of them nothing else sent.  A set
+    that exact copies in other slices have counts no shingles as its own.
     """
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 0, AT_ONCE):
-            found = [(s[:np.searchsorted(s, SAMPLED)], _signature(s)) for s in shingle_sets(batch.column(0), size) if len(s)]
-            # Forty bits move less data.  Two shingles that fall together only make a row look less distinct.
-            shingles = np.concatenate([np.zeros(0, np.uint64), *[s for s, _ in found]]) >> np.uint64(24)
-            if not len(shingles):
-                continue
-            signatures = np.repeat(np.array([g for _, g in found]), [len(s) for s, _ in found])
-            order = np.argsort(shingles)
-            shingles, signatures = shingles[order].view(np.int64), signatures[order]
-            first = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
-            least, most = np.minimum.reduceat(signatures, first), np.maximum.reduceat(signatures, first)
-            more = least != most
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([shingles[first], shingles[first[more]]])),
-                 pa.array(np.concatenate([least, most[more]]))], names=["shingle", "signature"])
+    ranges = n_shingles // RANGE + 1
+    width = (int(SAMPLED) >> 24) // ranges + 1
 
-    return texts.select("text").mapInArrow(entries, "shingle long, signature long")
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 0, AT_ONCE):
+            for at in range(0, batch.num_rows, 1 << 16):  # so many sets have numbers of two bytes
+                sets = {}
+                for shingles in shingle_sets(batch.column(0).slice(at, 1 << 16), size):
+                    if len(shingles):
+                        # Two shingles that fall together in forty bits only make a set look less distinct.
+                        sets[_signature(shingles)] = shingles[:np.searchsorted(shingles, SAMPLED)] >> np.uint64(24)
+                keys = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
+                if not len(keys):
+                    continue
+                numbers = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
+                order = np.argsort(keys)
+                keys, numbers = keys[order], numbers[order]
+                found, first = np.unique(keys // np.uint64(width), return_index=True)
+                parts = list(zip(first, np.append(first[1:], len(keys))))
+                signatures = np.fromiter(sets, np.int64, len(sets))
+                source = _signature(signatures.view(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), source)), pa.array(found.astype(np.int64)),
+                     pa.array([_packed(keys[a:b], 5) for a, b in parts], pa.binary()),
+                     pa.array([_packed(numbers[a:b], 2) for a, b in parts], pa.binary()),
+                     pa.array([signatures.tobytes()] + [b""] * (len(found) - 1), pa.binary())],
+                    names=["source", "range", "keys", "numbers", "signatures"])
+
+    def single(parts: pd.DataFrame) -> pd.DataFrame:
+        held = [_unpacked(k, 5) for k in parts["keys"]]
+        keys = np.concatenate(held)
+        order = np.argsort(keys)
+        new = np.append(True, keys[order][1:] != keys[order][:-1])
+        own = np.zeros(len(keys), dtype=bool)
+        own[order] = new & np.append(new[1:], True)
+        numbers = [_packed(_unpacked(n, 2)[mine], 2)
+                   for n, mine in zip(parts["numbers"], np.split(own, np.cumsum([len(h) for h in held])[:-1]))]
+        return pd.DataFrame({"source": parts["source"], "numbers": numbers, "signatures": parts["signatures"]})
+
+    def count(parts: pd.DataFrame) -> pd.DataFrame:
+        signatures = np.frombuffer(max(parts["signatures"], key=len), dtype=np.int64)
+        own = np.zeros(len(signatures), dtype=np.int64)
+        for numbers in parts["numbers"]:
+            own += np.bincount(_unpacked(numbers, 2).astype(np.int64), minlength=len(signatures))
+        return pd.DataFrame({"signature": signatures, "n_own": own})
+
+    return (texts.select("text")
+            .mapInArrow(deal, "source long, range long, keys binary, numbers binary, signatures binary")
+            .groupBy("range").applyInPandas(single, "source long, numbers binary, signatures binary")
+            .groupBy("source").applyInPandas(count, "signature long, n_own long")
+            .groupBy("signature").agg(F.max("n_own").alias("n_own")))
+
+
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose id is in ``ids``.
+
+    The ids first mark cells of a table of at most 4096 x 4096 two-byte cells,
+    which every task gets, so that few other texts are shuffled for the join.
+    """
+    place = F.xxhash64("doc_id")
+    row, cell = F.pmod(place, F.lit(4096)), F.pmod(F.shiftright(place, 12), F.lit(4096)).cast("short")
+    marks = ids.groupBy(row.alias("row")).agg(F.collect_set(cell).alias("cells"))
+    marked = texts.withColumn("row", row).join(F.broadcast(marks), "row").where(F.array_contains("cells", cell))
+    return marked.select(*texts.columns).join(ids, "doc_id", "left_semi")
 
 
 def _spare(n, percent: int):
@@ -95,16 +153,14 @@ def _spare(n, percent: int):
 
 def _comparable_sets(texts: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
     """The shingles of one document of each set that may have a similar one."""
-    # Dealt before they are grouped, the entries travel with one signature each instead of two.
-    own = (_sampled_entries(texts, size).repartition("shingle")
-           .groupBy("shingle").agg(F.min("signature").alias("signature"), F.max("signature").alias("other"))
-           .where("signature = other").groupBy("signature").agg(F.count("*").alias("n_own")))
+    n_shingles = described.agg(F.sum("n_shingles")).first()[0] or 0
+    own = _own_shingles(texts, size, n_shingles)
     chosen = (described.where("signature is not null and doc_id is not null").groupBy("signature")
               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(own, "signature", "left")
               .where(F.coalesce("n_own", F.lit(0)) <= _spare(F.col("n"), percent)))
     chosen = stored(chosen.select("signature", "doc_id"), "comparable-documents")
     # A repeated id may bring further texts; each is compared once, by its signature.
-    loaded = _describe(texts.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi"), size, True)
+    loaded = _describe(_texts_of(texts, chosen.select("doc_id").distinct()), size, True)
     return stored(loaded.where("signature is not null").dropDuplicates(["signature"]), "shingle-sets")
 
 
