@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_left
+from bisect import bisect_right
 from functools import lru_cache
 
 import pandas as pd
@@ -129,7 +129,8 @@ def undisguise(text: str) -> tuple[str, list[int], list[int], list[int]]:
 def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     """All spans of a text by kind, then start, in code points, the end exclusive.
 
-    Disguised ones are added only where no plain span of their kind lies.
+    A disguised one is added unless a plain span of its kind covers it: the plain
+    patterns often match a fragment of a disguised address or number.
     """
     if not text:
         return []
@@ -143,8 +144,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
         for kind, start, end in plain_spans(plain):
             if 1 in flags[start:end]:
                 first, last = starts[start], ends[end - 1]
-                before = bisect_left(taken[kind], (last,))  # plain spans that start before this one ends
-                if not before or taken[kind][before - 1][1] <= first:
+                before = bisect_right(taken[kind], (first, len(text)))  # plain spans that start no later than this one
+                if not before or taken[kind][before - 1][1] < last:
                     found.append((kind, first, last, True))
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 

@@ -77,10 +77,19 @@ def test_plain_personal_spans_match_the_patterns():
     ("write jane at mail dot org now", "email", "jane at mail dot org"),
     ("server 10.0.0.\uff11 is up", "ip", "10.0.0.\uff11"),
     ("call +one five five five zero one zero two zero three now", "phone", "+one five five five zero one zero two zero three"),
-    ("m\u0430x@mail.org", "email", "m\u0430x@mail.org")])
+    ("m\u0430x@mail.org", "email", "m\u0430x@mail.org"),
+    ("to j\u043ehn.smith@mail.org now", "email", "j\u043ehn.smith@mail.org"),
+    ("server 10.0.0.1\uff12 is up", "ip", "10.0.0.1\uff12")])
 def test_disguised_data_maps_back_to_the_source(text, kind, source):
     found = [(k, text[a:b]) for k, a, b, disguised in pii.find_spans(text) if disguised]
-    assert (kind, source) in found or text == "m\u0430x@mail.org"  # there the plain address within is kept
+    assert (kind, source) in found
+    assert pii._masked(text) == text.replace(source, f"<{kind}>")
+
+
+def test_plain_spans_within_disguised_ones_are_kept():
+    text = "j\u043ehn.smith@mail.org"  # made up for this test
+    assert pii.find_spans(text) == [("email", 0, 19, True), ("email", 2, 19, False)]
+    assert pii.find_spans("a@b.cd \u043e") == [("email", 0, 6, False)]
 
 
 def test_ordinary_words_are_no_disguise():
