@@ -7,8 +7,9 @@ All strings of that length are split by their anchor, the place of the smallest
 hash among the short strings within.  Equal strings have equal anchors, so
 copies meet under one anchor, and neighbouring strings with one anchor travel
 as a single stretch of text.  A bitmap of fixed size first tells which anchors
-occur in one document only; their stretches are never moved.  The others are
-sorted into suffix order, in which equal strings lie side by side.  There the
+occur in one document only; their stretches are never moved.  An anchor with
+more stretches than one task should hold is settled string by string, by the
+smallest document of each.  The stretches of all others are sorted into suffix order, in which equal strings lie side by side.  There the
 smallest document before and after a string (its previous and next smaller
 position) tells whether the longest previous factor reaches ``length``.
 """
@@ -213,6 +214,37 @@ def _find_later(group: pa.Table, length: int) -> pa.Table:
     return pa.concat_tables([table.cast(found[0].schema) for table in found])
 
 
+def _large_anchors(sent: DataFrame, buckets: int) -> DataFrame:
+    """The anchors with more stretches than a bucket may hold.
+
+    Counts by small cells first, so that only anchors of full cells are counted one by one.
+    """
+    cell = F.pmod(F.xxhash64("anchor"), F.lit(16 * buckets))
+    full = stored(sent.groupBy(cell.alias("cell")).count().where(F.col("count") > STRETCHES).select("cell"), "full-cells")
+    return stored(sent.select("anchor", cell.alias("cell")).join(F.broadcast(full), "cell", "left_semi")
+                  .groupBy("anchor").count().where(F.col("count") > STRETCHES).select("anchor"), "large-anchors")
+
+
+def _later_by_string(sent: DataFrame, length: int) -> DataFrame:
+    """What :func:`_find_later` finds, string by string, for anchors with any number of stretches.
+
+    The smallest document of each string is worked out before rows are moved.
+    Strings that very many documents have are few, and are broadcast, so no
+    task gets all rows of one string.
+    """
+    strings = sent.select("doc_id", "text_key", "start", "anchor", "stretch",
+                          F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("place"))
+    strings = strings.select("doc_id", "text_key", (F.col("start") + F.col("place")).alias("start"), "anchor",
+                             F.xxhash64(F.substring("stretch", F.col("place") + 1, F.lit(length))).alias("string"))
+    key = ["anchor", "string"]
+    shared = stored(strings.groupBy(*key).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"),
+                                              F.count("*").alias("n_rows")).where("least < most"), "shared-strings")
+    common = F.broadcast(shared.where(F.col("n_rows") > STRETCHES))
+    rare = shared.where(F.col("n_rows") <= STRETCHES)
+    return strings.join(common, key).unionByName(strings.join(common, key, "left_anti").join(rare, key)) \
+        .where("doc_id > least").select("doc_id", "text_key", "start", F.lit(1).alias("n"))
+
+
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
     """Remove what earlier documents already have, by the byte.
 
@@ -228,10 +260,15 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
                         F.coalesce(text_col, F.lit("")).alias("text"))
     known = texts.where("doc_id is not null")
     found = stored(_candidates(known, _shared_cells(known, length), length), "repeat-candidates")
-    buckets = found.where("stretch is not null").agg(F.ceil(F.count("*") / STRETCHES)).first()[0] or 1
-    later = (found.where("stretch is not null").withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
+    sent = found.where("stretch is not null")
+    buckets = sent.agg(F.ceil(F.count("*") / STRETCHES)).first()[0] or 1
+    large = _large_anchors(sent, buckets)
+    later = (sent.join(F.broadcast(large), "anchor", "left_anti")
+             .withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
              .groupBy("bucket").applyInArrow(lambda group: _find_later(group, length),
                                              "doc_id long, text_key long, start long, n int"))
+    if not large.isEmpty():
+        later = later.unionByName(_later_by_string(sent.join(F.broadcast(large), "anchor", "left_semi"), length))
     runs = (found.where("stretch is null").select("doc_id", "text_key", "start", "n").unionByName(later)
             .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "n")).alias("runs")))
     runs = stored(runs, "repeat-runs")

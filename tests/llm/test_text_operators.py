@@ -49,6 +49,23 @@ def test_repeats_match_plain_python(spark, docs):
         assert got == plain.without_repeats(docs, length)
 
 
+def test_anchors_with_many_stretches_are_not_sorted_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "STRETCHES", 20)
+    sizes, find_later = spark.sparkContext.accumulator(0), repeats._find_later
+
+    def watched(group, length):
+        largest = max(group.column("anchor").value_counts().field("counts").to_pylist())
+        sizes.add(largest > 20)
+        return find_later(group, length)
+
+    monkeypatch.setattr(repeats, "_find_later", watched)
+    notice = sentence(20, 30)
+    rows = [(i, f"{sentence(100 + i, 20)} {notice} {sentence(300 + i % 50, 20)}") for i in range(90)] + [(None, notice)]
+    out = repeats.remove_repeats(frame(spark, rows))
+    got = {(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out.collect()}
+    assert got == set(plain.without_repeats(rows, 50)) and sizes.value == 0
+
+
 def test_contamination_matches_plain_python(spark, docs):
     items = [(1, sentence(2, 30)), (2, "two"), (3, None), (4, "..."), (10, sentence(3, 12)), (11, sentence(9, 20))]
     out = contamination.contaminated_documents(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
