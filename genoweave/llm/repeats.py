@@ -9,9 +9,9 @@ copies meet under one anchor, and neighbouring strings with one anchor travel
 as a single stretch of text.  A bitmap of fixed size first tells which anchors
 occur in one document only; their stretches are never moved.  An anchor with
 more stretches than one task should hold is settled string by string, by the
-smallest document of each.  The stretches of all others are sorted into suffix order, in which equal strings lie side by side.  There the
-smallest document before and after a string (its previous and next smaller
-position) tells whether the longest previous factor reaches ``length``.
+smallest document of each.  For all others, equal stretches are told by their
+hash, and the strings of the rest are sorted, so that equal ones lie side by
+side.  A string goes if its document is not the smallest that has it.
 """
 
 from __future__ import annotations
