@@ -3,7 +3,9 @@
 Every document becomes its tokens plus one end token.  The total is cut into
 pieces whose lengths are powers of two: as many pieces of the longest length
 as fit, then one for each set bit of the rest.  Pieces of one length form a
-bucket, and a batch takes pieces of one bucket.  So each training sequence is
+bucket: they are brought together and numbered in a row, so that a batch takes
+neighbours of one bucket.  A large bucket is split over several partitions.
+Each training sequence is
 one piece: it never holds two documents, attention needs no masks between
 documents, and there is no padding at all.
 """
@@ -50,7 +52,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, *, id_col: str = "doc_id
     Returns one row per sequence: the document's id, ``start`` (tokens of the
     document before it), ``length`` (the bucket), ``doc_tokens`` (with the end
     token), ``ids`` (little-endian unsigned 32-bit token ids), ``sequence_id``
-    and ``offset`` (always 0: a sequence is one piece).
+    and ``offset`` (always 0: a sequence is one piece).  Within a partition,
+    sequences of one length stand together and have consecutive ids.
 
     A null or empty text is one sequence holding the end token.  Repeated rows
     and repeated or null ids are packed row by row.  Other columns are not read.
@@ -86,5 +89,6 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, *, id_col: str = "doc_id
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {id_type}, start long, length long, doc_tokens long, ids binary"
     return (docs.select(id_col, text_col).mapInArrow(cut, schema)
+            .hint("rebalance", F.col("length")).sortWithinPartitions("length", id_col, "start")
             .withColumn("sequence_id", F.monotonically_increasing_id())
             .withColumn("offset", F.lit(0).cast("long")))

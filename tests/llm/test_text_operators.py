@@ -134,6 +134,27 @@ def test_packed_ids_are_those_of_the_tokenizer(spark, docs):
         assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
+def test_sequences_of_one_length_are_brought_together(spark):
+    import os
+    from itertools import groupby
+
+    rows = frame(spark, [(i, sentence(i, 900 + 7 * i)) for i in range(60)]).repartition(8)
+    pieces = packing.pack_documents(rows, os.environ["TOKENIZER_DIR"], longest=64)
+
+    def buckets():
+        found = pieces.withColumn("part", F.spark_partition_id()).orderBy("sequence_id").collect()
+        return [key for key, _ in groupby((r.part, r.length) for r in found)]
+
+    runs = [length for _, length in buckets()]
+    assert len(runs) == len(set(runs)) == 7
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    try:
+        runs = buckets()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(runs) == len(set(runs)) and sum(length == 64 for _, length in runs) > 1
+
+
 def test_languages_are_told_apart_and_others_rejected(spark):
     words = {"x": "der die und nicht mit einer", "y": "the of and with from that"}
     rows = [(i, " ".join(random.Random(i).choices(words[lang].split(), k=20)), lang) for i in range(120) for lang in "xy"]
