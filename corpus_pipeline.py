@@ -18,8 +18,13 @@ from genoweave.llm.tables import read, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are in none of the languages which the labelled documents teach, and texts without letters."""
+    """Drop texts that are in none of the languages which the labelled documents teach, and texts without letters.
+
+    If no document teaches a language, only texts without letters go.
+    """
     model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(~language.identify_language(F.col("text"), model)["rejected"])
 
 
