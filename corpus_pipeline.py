@@ -29,18 +29,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and one row of each id.
+    """Keep the text with the smallest document id of each group of near copies, and one of equal rows.
 
-    Documents without words, and rows without an id, stay.
+    Texts that share an id are told apart.  Documents without words, and rows without an id, stay.
     """
-    groups = near_duplicates.near_duplicate_groups(docs).where("doc_id is not null").groupBy("doc_id").agg(
-        F.min("component_id").alias("component_id"), F.count("*").alias("n_rows"))
-    groups = stored(groups.where("component_id < doc_id or n_rows > 1"), "duplicate-documents")
-    later = groups.where("component_id < doc_id").select("doc_id")
-    repeated = groups.where("component_id = doc_id").select("doc_id")
-    return docs.join(groups.select("doc_id"), "doc_id", "left_anti").select(docs.columns).unionByName(
-        docs.join(repeated, "doc_id", "left_semi").join(later, "doc_id", "left_anti")
-        .dropDuplicates(["doc_id"]).select(docs.columns))
+    keyed = docs.withColumn("text_key", contamination.text_key(F.col("doc_id"), F.col("text")))
+    known = keyed.where("doc_id is not null")
+    groups = near_duplicates.near_duplicate_groups(known, id_col="text_key") \
+        .select(F.col("doc_id").alias("text_key"), "component_id").distinct()
+    rows = known.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
+    members = stored(groups.join(rows, "text_key"), "grouped-documents")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("first")) \
+        .select("first.text_key", F.lit(True).alias("first"))
+    changed = stored(members.join(first, "text_key", "left").where("first is null or n_rows > 1")
+                     .select("text_key", "first"), "duplicate-documents")
+    return keyed.join(changed, "text_key", "left_anti").select(docs.columns).unionByName(
+        keyed.join(changed.where("first"), "text_key", "left_semi").dropDuplicates(["text_key"]).select(docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

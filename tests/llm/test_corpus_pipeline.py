@@ -9,3 +9,15 @@ def test_without_labels_only_texts_without_letters_go(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [0, 1]
     docs = spark.createDataFrame([(1, "clean text", None), (2, "12", "en")], docs.schema)
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, first), (2, second), (5, first + " end"), (5, third), (5, third), (5, third + " end"), (5, "a text of its own"),
+            (7, second), (8, ""), (8, ""), (None, first), (9, "9 " + third)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    thirds = [row for row in kept if row in ((5, third), (5, third + " end"))]
+    assert len(thirds) == 1
+    assert sorted(set(kept) - set(thirds), key=str) == sorted(
+        [(1, first), (2, second), (5, "a text of its own"), (8, ""), (None, first)], key=str) and len(kept) == 6
