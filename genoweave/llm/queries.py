@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoweave.llm import contamination, html_text, language, nearest, packing, pii, quality, repeats, url_rules
+from genoweave.llm import (contamination, hard_negatives, html_text, language, nearest, packing, periodic_runs, pii, quality,
+                           repeats, url_rules)
 from genoweave.llm.near_duplicates import near_duplicate_groups
 from genoweave.llm.tables import held_out, read, stored
 
@@ -102,3 +103,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the one that repeats most often, and checksums."""
+    found = periodic_runs.collapse_runs(docs)
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("times"), -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]),
+                                                                F.lit("\n"))), "")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"), lines.alias("lines"),
+                        "collapsed").select(
+        "doc_id", "n_runs", "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.col("lines").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def label_confusions(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every fiftieth vector."""
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
