@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genoweave.llm.byte_planes import packed, unpacked
 from genoweave.llm.components import connected_components
 from genoweave.llm.shingles import mix, shingle_sets, text_slices
 from genoweave.llm.tables import stored
@@ -62,17 +63,6 @@ def _describe(texts: DataFrame, size: int, with_shingles: bool) -> DataFrame:
         describe, "doc_id long, n_shingles long, signature long, shingles array<long>")
 
 
-def _packed(values: np.ndarray, width: int) -> bytes:
-    """The low ``width`` bytes of each value, all lowest bytes first; of sorted values the higher ones compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(len(values), 8)[:, :width].T.tobytes()
-
-
-def _unpacked(data: bytes, width: int) -> np.ndarray:
-    values = np.zeros((len(data) // width, 8), dtype=np.uint8)
-    values[:, :width] = np.frombuffer(data, dtype=np.uint8).reshape(width, -1).T
-    return values.view("<u8").ravel()
-
-
 def _own_shingles(texts: DataFrame, size: int, n_shingles: int) -> DataFrame:
     """For each set (``signature``) how many of the sampled shingles no other document was seen to have.
 
@@ -103,19 +93,19 @@ def _own_shingles(texts: DataFrame, size: int, n_shingles: int) -> DataFrame:
                 source = _signature(signatures.view(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(found), source)), pa.array(found.astype(np.int64)),
-                     pa.array([_packed(keys[a:b], 5) for a, b in parts], pa.binary()),
-                     pa.array([_packed(numbers[a:b], 2) for a, b in parts], pa.binary()),
+                     pa.array([packed(keys[a:b], 5) for a, b in parts], pa.binary()),
+                     pa.array([packed(numbers[a:b], 2) for a, b in parts], pa.binary()),
                      pa.array([signatures.tobytes()] + [b""] * (len(found) - 1), pa.binary())],
                     names=["source", "range", "keys", "numbers", "signatures"])
 
     def single(parts: pd.DataFrame) -> pd.DataFrame:
-        held = [_unpacked(k, 5) for k in parts["keys"]]
+        held = [unpacked(k, 5) for k in parts["keys"]]
         keys = np.concatenate(held)
         order = np.argsort(keys)
         new = np.append(True, keys[order][1:] != keys[order][:-1])
         own = np.zeros(len(keys), dtype=bool)
         own[order] = new & np.append(new[1:], True)
-        numbers = [_packed(_unpacked(n, 2)[mine], 2)
+        numbers = [packed(unpacked(n, 2)[mine], 2)
                    for n, mine in zip(parts["numbers"], np.split(own, np.cumsum([len(h) for h in held])[:-1]))]
         return pd.DataFrame({"source": parts["source"], "numbers": numbers, "signatures": parts["signatures"]})
 
@@ -123,7 +113,7 @@ def _own_shingles(texts: DataFrame, size: int, n_shingles: int) -> DataFrame:
         signatures = np.frombuffer(max(parts["signatures"], key=len), dtype=np.int64)
         own = np.zeros(len(signatures), dtype=np.int64)
         for numbers in parts["numbers"]:
-            own += np.bincount(_unpacked(numbers, 2).astype(np.int64), minlength=len(signatures))
+            own += np.bincount(unpacked(numbers, 2).astype(np.int64), minlength=len(signatures))
         return pd.DataFrame({"signature": signatures, "n_own": own})
 
     return (texts.select("text")

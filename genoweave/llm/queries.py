@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoweave.llm import (contamination, hard_negatives, html_text, language, nearest, packing, periodic_runs, pii, quality,
-                           repeats, url_rules)
+from genoweave.llm import (contamination, hard_negatives, html_text, katz, language, nearest, packing, periodic_runs, pii,
+                           quality, repeats, url_rules)
 from genoweave.llm.near_duplicates import near_duplicate_groups
 from genoweave.llm.tables import held_out, read, stored
 
@@ -123,3 +123,13 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
 def label_confusions(vectors: DataFrame) -> DataFrame:
     """Hard negatives of every fiftieth vector."""
     return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document's text is, by a model that has not seen the held-out tenth."""
+    docs = read(spark, data_dir, "documents")
+    held = held_out(F.col("doc_id"), 10)
+    model = katz.fit_katz(docs.where(~held))
+    return katz.score_texts(docs, model).select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", F.lit(model.contexts.value.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

@@ -32,6 +32,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def held_out(doc_id: Column) -> Column:
-    """True for the fifth of the documents that no model may learn from (by a checksum of the id)."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+def held_out(doc_id: Column, parts: int = 5) -> Column:
+    """True for the part of the documents, a fifth by default, that no model may learn from (by a checksum of the id)."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == 0, F.lit(False))
