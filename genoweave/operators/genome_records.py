@@ -6,18 +6,18 @@ kept qualifiers (renamed) and their wrapped continuation lines.  Locus tags
 with the species prefix are replaced by gene ids from the identifier map;
 an unmapped one fails the job.
 
-Per-record state is computed with windows over feature-table lines only
-(see :mod:`genoweave.sources.genome`).
+State along a record is carried from slice to slice of its feature-table
+lines (see :mod:`genoweave.operators.running`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genoweave.operators.running import with_running_state
 from genoweave.sources.gaf import read_id_map
-from genoweave.sources.genome import (FEATURE, KEPT_FEATURE_TYPES, KEPT_QUALIFIER_LINE, RECORD,
-                                      feature_table)
+from genoweave.sources.genome import KEPT_FEATURE_TYPES, KEPT_QUALIFIER_LINE, RECORD, feature_table
 
 LINE_COLUMNS = ["file", "record_no", "line_no", "text"]
 
@@ -66,13 +66,13 @@ def kept_feature_lines(lines: DataFrame, types: list[str] = KEPT_FEATURE_TYPES)
     """
     ft = feature_table(lines).filter((F.col("feature_no") > 0) & F.col("feature_key").isin(types))
     ft = ft.withColumn("is_kept_qualifier", F.col("text").rlike(KEPT_QUALIFIER_LINE))
-    w = Window.partitionBy(*FEATURE).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    last_kept = F.last(F.when(F.col("is_kept_qualifier"), F.struct("line_no", "text")), ignorenulls=True).over(w)
-    last_quote = F.max(F.when(F.col("text").endswith('"'), F.col("line_no"))).over(w)
-    ft = ft.withColumn("_k", last_kept).withColumn("_q", last_quote)
-    is_open = (F.col("_k").isNotNull() & ~F.col("_k.text").endswith('"')
-               & (F.col("_q").isNull() | (F.col("_q") < F.col("_k.line_no"))))
-    return ft.withColumn("is_open", is_open).drop("_k", "_q")
+    quoted = F.col("text").endswith('"')
+    ft = with_running_state(ft, RECORD, "line_no", latest_before={
+        "_kept": F.when(F.col("is_kept_qualifier"), F.struct("line_no", "feature_no", quoted.alias("closed"))),
+        "_quote": F.when(quoted, F.col("line_no"))})
+    is_open = (F.coalesce(F.col("_kept.feature_no") == F.col("feature_no"), F.lit(False)) & ~F.col("_kept.closed")
+               & (F.col("_quote").isNull() | (F.col("_quote") < F.col("_kept.line_no"))))
+    return ft.withColumn("is_open", is_open).drop("_kept", "_quote")
 
 
 def attach_continuations(lines: DataFrame, types: list[str] = KEPT_FEATURE_TYPES) -> DataFrame:

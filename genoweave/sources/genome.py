@@ -7,15 +7,17 @@ work distributed when one record (a chromosome) holds most lines:
   chunk on its own, with no window over the record.
 * Feature-table state (which feature a line belongs to, whether its
   qualifiers have begun, which qualifier a wrapped line continues) needs
-  line order, so windows run over the feature-table lines only, which are
-  a small share of a record.
+  line order.  It is found slice by slice and carried over between slices
+  (see :mod:`genoweave.operators.running`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genoweave.operators.running import with_running_state
+
 RECORD = ["file", "record_no"]
 FEATURE = ["file", "record_no", "feature_no"]
 
@@ -48,70 +50,35 @@ def record_ids(lines: DataFrame) -> DataFrame:
             .agg(F.min(F.regexp_extract("text", r"^ID\s+([^;\s]+)", 1)).alias("seq_id")))
 
 
-def feature_table(lines: DataFrame) -> DataFrame:
-    """Feature-table lines with their feature block state.
+def _with_feature_state(lines: DataFrame) -> DataFrame:
+    """Lines with the feature of the latest feature-table line up to each, and its latest qualifier line.
 
-    Adds ``is_key``, ``feature_key``, ``feature_no`` (key lines so far),
-    ``is_qualifier`` and ``in_qualifiers``.  Only ``FT`` lines are windowed.
+    Adds ``is_key``, ``is_qualifier``, ``feature_no`` (key lines so far),
+    ``feature_key``, ``in_qualifiers`` and ``qualifier_line``.
     """
-    ft = lines.filter(F.col("text").startswith("FT"))
-    is_key = F.col("text").rlike(KEY_LINE)
-    ft = ft.withColumn("is_key", is_key) \
-        .withColumn("is_qualifier", F.col("text").rlike(QUALIFIER_LINE))
-    w = Window.partitionBy(*RECORD).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    ft = ft.withColumn("feature_no", F.sum(F.col("is_key").cast("int")).over(w).cast("int")) \
-        .withColumn("feature_key", F.last(F.when(F.col("is_key"),
-                                                 F.regexp_extract("text", r"^FT   (\S+)", 1)),
-                                          ignorenulls=True).over(w))
-    wf = Window.partitionBy(*FEATURE).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    ft = ft.withColumn("in_qualifiers",
-                       (F.col("feature_no") > 0)
-                       & F.max(F.col("is_qualifier") & ~F.col("is_key")).over(wf))
-    return ft
+    in_table = F.col("text").startswith("FT")
+    lines = lines.withColumn("is_key", in_table & F.col("text").rlike(KEY_LINE)) \
+        .withColumn("is_qualifier", in_table & F.col("text").rlike(QUALIFIER_LINE))
+    key = F.struct("line_no", F.regexp_extract("text", r"^FT   (\S+)", 1).alias("key"))
+    out = with_running_state(lines, RECORD, "line_no", counts={"feature_no": F.col("is_key")},
+                             latest={"_key": F.when(F.col("is_key"), key),
+                                     "_qualifier": F.when(F.col("is_qualifier") & ~F.col("is_key"), F.col("line_no"))})
+    own = F.when(F.col("_qualifier") > F.col("_key.line_no"), F.col("_qualifier"))
+    return out.select(*lines.columns, "feature_no", F.col("_key.key").alias("feature_key"),
+                      own.isNotNull().alias("in_qualifiers"), own.alias("qualifier_line"))
+
+
+def feature_table(lines: DataFrame) -> DataFrame:
+    """Feature-table lines with their feature block state."""
+    return _with_feature_state(lines.filter(F.col("text").startswith("FT")))
 
 
 def assign_feature_blocks(lines: DataFrame) -> DataFrame:
     """Every line with the feature it belongs to and whether qualifiers have begun.
 
-    Non-``FT`` lines take the state of the latest ``FT`` line before them.
-    Lines outside a record's feature table are matched through the table's
-    bounds; only lines inside it (rare) join the windowed set.
+    Other lines take the state of the latest feature-table line before them.
     """
-    ft = feature_table(lines)
-    state = ft.select(*RECORD, "line_no", "feature_key", "feature_no", "in_qualifiers")
-    bounds = ft.groupBy(*RECORD).agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last"))
-    last_state = (ft.groupBy(*RECORD)
-                  .agg(F.max_by(F.struct("feature_key", "feature_no", "in_qualifiers"), "line_no").alias("_s"))
-                  .select(*RECORD, F.col("_s.feature_key").alias("_lk"), F.col("_s.feature_no").alias("_ln"),
-                          F.col("_s.in_qualifiers").alias("_lq")))
-    other = lines.filter(~F.col("text").startswith("FT")).join(bounds, RECORD, "left")
-    before = other.filter(F.col("_first").isNull() | (F.col("line_no") < F.col("_first")))
-    after = other.filter(F.col("line_no") > F.col("_last")).join(last_state, RECORD)
-    inside = other.filter((F.col("line_no") > F.col("_first")) & (F.col("line_no") < F.col("_last")))
-
-    # Lines inside the feature table: take the latest FT state before them.
-    marked = (state.withColumn("_is_ft", F.lit(True)).withColumn("text", F.lit(None).cast("string"))
-              .unionByName(inside.select(*RECORD, "line_no", "text",
-                                         F.lit(None).cast("string").alias("feature_key"),
-                                         F.lit(None).cast("int").alias("feature_no"),
-                                         F.lit(None).cast("boolean").alias("in_qualifiers"),
-                                         F.lit(False).alias("_is_ft")))
-              .join(inside.select(*RECORD).distinct(), RECORD, "left_semi"))
-    w = Window.partitionBy(*RECORD).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    filled = (marked.select(*RECORD, "line_no", "text", "_is_ft",
-                            F.last(F.when(F.col("_is_ft"), F.struct("feature_key", "feature_no", "in_qualifiers")),
-                                   ignorenulls=True)
-                            .over(w).alias("_s"))
-              .filter(~F.col("_is_ft"))
-              .select(*RECORD, "line_no", "text", F.col("_s.feature_key").alias("feature_key"),
-                      F.col("_s.feature_no").alias("feature_no"), F.col("_s.in_qualifiers").alias("in_qualifiers")))
-    cols = [*RECORD, "line_no", "text", "feature_key", "feature_no", "in_qualifiers"]
-    return (ft.select(*cols)
-            .unionByName(before.select(*RECORD, "line_no", "text", F.lit(None).cast("string").alias("feature_key"),
-                                       F.lit(0).alias("feature_no"), F.lit(False).alias("in_qualifiers")))
-            .unionByName(after.select(*RECORD, "line_no", "text", F.col("_lk").alias("feature_key"),
-                                      F.col("_ln").alias("feature_no"), F.col("_lq").alias("in_qualifiers")))
-            .unionByName(filled.select(*cols)))
+    return _with_feature_state(lines).select(*RECORD, "line_no", "text", "feature_key", "feature_no", "in_qualifiers")
 
 
 def read_sequences(lines: DataFrame) -> DataFrame:
@@ -165,12 +132,10 @@ def parse_location(location):
 def _qualifier_values(ft: DataFrame) -> DataFrame:
     """Per feature, ``map<name, array<value>>`` of all qualifiers in order."""
     q = ft.filter((F.col("feature_no") > 0) & F.col("in_qualifiers"))
-    wf = Window.partitionBy(*FEATURE).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    q = q.withColumn("_qline", F.last(F.when(F.col("is_qualifier"), F.col("line_no")), ignorenulls=True).over(wf))
     head = F.regexp_extract("text", r"/([^=\s]+)", 1)
     first_val = F.when(F.col("text").contains("="), F.regexp_extract("text", r"/[^=\s]+=(.*)$", 1)).otherwise(F.lit(""))
     cont_val = F.trim(F.regexp_extract("text", r"^FT\s+(.*)$", 1))
-    q = q.select(*FEATURE, "_qline", "line_no", "is_qualifier",
+    q = q.select(*FEATURE, F.col("qualifier_line").alias("_qline"), "line_no", "is_qualifier",
                  F.when(F.col("is_qualifier"), head).alias("_name"),
                  F.when(F.col("is_qualifier"), F.trim(first_val)).otherwise(cont_val).alias("_v"))
     per_q = (q.groupBy(*FEATURE, "_qline")
