@@ -59,18 +59,26 @@ def ontology_closure(term: DataFrame, term_edge: DataFrame,
     """Every ``(subject, object, relation)`` joined by a path, with its fewest edges.
 
     A path is ``is_a`` when all its edges are ``is_a`` and ``part_of``
-    otherwise.  The search runs over states ``(subject, object, relation)``
-    in rounds of one edge; a state is new only the first time it is
-    reached, which is at its smallest distance.  States whose object is the
-    subject itself are searched through (a cycle can lead on to a
-    ``part_of`` path) but not reported.  The state space is finite, so the
-    frontier runs empty on cycles too.
+    otherwise.
     """
     edges = _checkpoint(closure_edges(term, term_edge, relations))
+    return _paths(edges, edges).filter("subject_id != object_id")
+
+
+def _paths(edges: DataFrame, first: DataFrame) -> DataFrame:
+    """Closure rows of all paths that begin with one of the edges ``first``.
+
+    The search runs over states ``(subject, object, relation)`` in rounds of
+    one edge; a state is new only the first time it is reached, which is at its
+    smallest distance.  States whose object is the subject itself are searched
+    through (a cycle can lead on to a ``part_of`` path) but not reported, unless
+    an edge gives them.  So rows of distance 1 are just the edges.  The state
+    space is finite, so the frontier runs empty on cycles too.
+    """
     step = edges.select(F.col("subject_id").alias("_via"),
                                         F.col("object_id").alias("_next"),
                                         F.col("relation").alias("_rel"))
-    known = _checkpoint(edges.withColumn("distance", F.lit(1)))
+    known = _checkpoint(first.withColumn("distance", F.lit(1)))
     frontier = known
     while True:
         nxt = (frontier.join(step, frontier["object_id"] == step["_via"])
@@ -86,10 +94,26 @@ def ontology_closure(term: DataFrame, term_edge: DataFrame,
             break
         # Every part is a checkpointed round, so the union stays a flat list of scans.
         known = known.unionByName(frontier)
-    return (known.filter(F.col("subject_id") != F.col("object_id"))
+    return (known.filter("subject_id != object_id OR distance = 1")
             .select("subject_id", "object_id", "relation", F.col("distance").cast("int")))
 
 
+def closure_changes(paths: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What stored paths need after edges were added or removed: the terms concerned, and all their new rows.
+
+    ``paths`` holds its old edges as rows of distance 1; ``edges`` are the new
+    ones, as :func:`closure_edges` gives them.  Only a term from which an old
+    path leads to a changed edge can gain, lose or shorten a path: on any new
+    path to an added edge, all edges before the first added one are old.
+    """
+    old = paths.filter("distance = 1").select(*edges.columns)
+    changed = old.exceptAll(edges).unionByName(edges.exceptAll(old)).select("subject_id").distinct()
+    upstream = paths.join(changed.select(F.col("subject_id").alias("object_id")), "object_id", "left_semi")
+    concerned = _checkpoint(changed.unionByName(upstream.select("subject_id")).distinct())
+    edges = _checkpoint(edges)
+    return concerned, _paths(edges, edges.join(concerned, "subject_id", "left_semi").select(*edges.columns))
+
+
 def ancestors(closure: DataFrame) -> DataFrame:
     """``(cvterm_id, ancestor_id)``: distinct strict ancestors over any relation."""
     return closure.select(F.col("subject_id").alias("cvterm_id"),
@@ -343,11 +367,29 @@ def symmetrize_interactions(feature_edge: DataFrame, prop: DataFrame, term: Data
             .withColumn("inferred", F.lit(True)))
 
 
+def added_evidence(annotation: DataFrame, term: DataFrame, evidence_code: str = "IPI") -> DataFrame:
+    """The one property of every added annotation, its evidence, as ``prop`` rows."""
+    evidence = type_terms(term, ["evidence"]).groupBy("type_name").agg(F.min("type_id").alias("type_id"))
+    return (annotation.filter("feature_cvterm_id < 0").withColumn("type_name", F.lit("evidence")).join(evidence, "type_name")
+            .select(F.col("feature_cvterm_id").alias("prop_id"), F.lit("annotation").alias("owner"),
+                    F.col("feature_cvterm_id").alias("owner_id"), "type_id", F.lit(evidence_code).alias("value"),
+                    F.lit(0).alias("rank")))
+
+
+def filtered_warehouse(wh, symmetric_terms: DataFrame | None = None, closure: DataFrame | None = None):
+    """The warehouse after reciprocal addition, redundancy removal and negation removal, in that order.
+
+    ``closure`` may be a stored ontology closure; else it is computed.  Added
+    reciprocals bring their evidence, which counts for the removals.
+    """
+    closure = closure if closure is not None else _checkpoint(ontology_closure(wh.term, wh.term_edge))
+    annotation = _checkpoint(add_reciprocal_annotations(wh.annotation, wh.prop, wh.term, wh.feature, symmetric_terms))
+    prop = wh.prop.unionByName(added_evidence(annotation, wh.term))
+    ranks = annotation_ranks(prop, wh.term)
+    kept = drop_redundant_annotations(annotation, ranks, closure, wh.term)
+    return wh.replace(annotation=drop_negated_annotations(kept, ranks, closure), prop=prop)
+
+
 def curation_filters(wh, symmetric_terms: DataFrame | None = None) -> DataFrame:
-    """Reciprocal addition, redundancy removal and negation removal, in that order."""
-    closure = _checkpoint(ontology_closure(wh.term, wh.term_edge))
-    ranks = annotation_ranks(wh.prop, wh.term)
-    with_reciprocals = add_reciprocal_annotations(wh.annotation, wh.prop, wh.term, wh.feature, symmetric_terms)
-    with_reciprocals = _checkpoint(with_reciprocals)
-    kept = drop_redundant_annotations(with_reciprocals, ranks, closure, wh.term)
-    return drop_negated_annotations(kept, ranks, closure)
+    """The annotations that :func:`filtered_warehouse` leaves."""
+    return filtered_warehouse(wh, symmetric_terms).annotation

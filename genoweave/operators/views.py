@@ -214,14 +214,11 @@ def _relationship_rows(wh: Warehouse) -> DataFrame:
                     F.col("type_name").alias("annotation_type")))
 
 
-def gene_annotations(wh: Warehouse, branches: tuple[str, ...] = ALL_BRANCHES,
-                     resolved: DataFrame | None = None) -> DataFrame:
-    """Distinct union of the chosen gene-annotation branches.
+def _gene_annotation_rows(wh: Warehouse, branches: tuple[str, ...], resolved: DataFrame | None = None) -> DataFrame:
+    """The rows of the chosen branches, as often as something gives them.
 
     The branches are unioned as narrow key rows first; properties,
-    publications, genes and organisms are then joined once.  ``resolved``
-    may be a stored copy of ``resolved_annotations`` so a refresh reads its
-    written input instead of recomputing it.
+    publications, genes and organisms are then joined once.
     """
     paths = tuple(b for b in branches if b != "relationship")
     parts, kinds = [], []
@@ -234,7 +231,27 @@ def gene_annotations(wh: Warehouse, branches: tuple[str, ...] = ALL_BRANCHES,
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return _finish(rows, wh, tuple(kinds)).distinct()
+    return _finish(rows, wh, tuple(kinds))
+
+
+def gene_annotations(wh: Warehouse, branches: tuple[str, ...] = ALL_BRANCHES,
+                     resolved: DataFrame | None = None) -> DataFrame:
+    """Distinct union of the chosen gene-annotation branches.
+
+    ``resolved`` may be a stored copy of ``resolved_annotations`` so a refresh
+    reads its written input instead of recomputing it.
+    """
+    return _gene_annotation_rows(wh, branches, resolved).distinct()
+
+
+def gene_annotation_support(wh: Warehouse, branches: tuple[str, ...] = ALL_BRANCHES) -> DataFrame:
+    """``gene_annotations`` with ``support``: how many resolved annotations and relationships give each row.
+
+    Every annotation's support is its own, so that of changed annotations can
+    be taken off and added without looking at the others.
+    """
+    return (_gene_annotation_rows(wh, branches).groupBy(*GENE_ANNOTATION_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("support")))
 
 
 def gene_annotation_keys(wh: Warehouse) -> DataFrame:

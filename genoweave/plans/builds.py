@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from genoweave.functions.columns import type_terms
 from genoweave.operators import annotation_lines, curation, evidence, genome_records, loading, reports, terms, views
-from genoweave.plans import exports
+from genoweave.plans import exports, incremental
 from genoweave.plans.storage import new_version, write_table, write_tables
 from genoweave.session import output_root
 from genoweave.sources import gaf, genome
@@ -182,10 +182,14 @@ def write_build_reports(spark: SparkSession, prop: DataFrame, term: DataFrame, w
 
 def run_curation_filters(spark: SparkSession, wh: Warehouse, write_reports: bool = True,
                          root: str | None = None) -> dict[str, DataFrame]:
-    """Reciprocals, redundancy and negation filters with reports before and after."""
+    """Reciprocals, redundancy and negation filters with reports before and after.
+
+    They read the stored ontology closure, which is first brought up to date.
+    """
     if write_reports:
         write_build_reports(spark, wh.prop, wh.term, "before_filters", root)
-    kept = write_table(spark, curation.curation_filters(wh), "filtered_annotation", root)
+    closure = incremental.maintained_closure(incremental.closure_table(spark, root), wh.term, wh.term_edge)
+    kept = write_table(spark, curation.filtered_warehouse(wh, closure=closure).annotation, "filtered_annotation", root)
     if write_reports:
         write_build_reports(spark, reports.props_of_annotations(wh.prop, kept), wh.term,
                                    "after_filters", root)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from genoweave.operators import (annotation_lines, curation, evidence, genome_records, reports,
                                  sequences, terms, views)
 from genoweave.operators import gene_roles, graph, pathways, properties, reference_data
-from genoweave.plans import builds, exports
+from genoweave.plans import builds, exports, incremental
 from genoweave.sources import curation_lists, fetched_records, gaf, genome, ontologies
 from genoweave.sources.tables import read_table, read_warehouse
 
@@ -415,6 +415,14 @@ def curation_filters(spark, data_dir):
     return builds.run_curation_filters(spark, read_warehouse(spark, data_dir), write_reports=True)["annotation"]
 
 
+def gene_annotation_changes(spark, data_dir):
+    return incremental.gene_annotation_changes(spark, read_warehouse(spark, data_dir))
+
+
+def retire_obsolete_terms(spark, data_dir):
+    return incremental.retire_obsolete_terms(spark, read_warehouse(spark, data_dir))
+
+
 def filtered_evidence_summary(spark, data_dir):
     wh = read_warehouse(spark, data_dir)
     kept = curation.curation_filters(wh)
