@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from genoweave.functions.columns import field, type_terms
 from genoweave.operators import annotation_lines
+from genoweave.operators.components import connected_components
 from genoweave.operators.graph import features_of_type
 from genoweave.operators.properties import owner_props
 from genoweave.sources.gaf import data_lines
@@ -205,25 +206,59 @@ def default_evidence(annotation: DataFrame, prop: DataFrame, term: DataFrame,
 # Publications and features
 
 
-def merge_references(pub: DataFrame, refs: DataFrame, prop: DataFrame, term: DataFrame) -> DataFrame:
-    """Publications plus referenced uniquenames not yet present, with hashed new ids.
+def publication_identities(records: DataFrame) -> DataFrame:
+    """``(uniquename, paper)``: names that bibliographic records say are of one paper, with one name for all of them.
 
-    Returns ``(pub_id, uniquename, title, added, properties)``; ``properties``
-    maps each property name to its distinct values, and is empty without any.
+    A record ties a ``PMID:`` name to a ``doi:`` name.  Records may form chains,
+    as when a paper was registered twice.  ``paper`` is the smallest ``PMID:`` name.
     """
-    new = refs.select("uniquename").distinct().join(pub.select("uniquename"), "uniquename", "left_anti")
-    added = new.select(
-        F.expr("4611686018427387904 + pmod(xxhash64('pub', uniquename), 2305843009213693952)").alias("pub_id"),
-        "uniquename", F.lit(None).cast("string").alias("title"), F.lit(True).alias("added"))
+    doi = F.lower(F.regexp_replace(F.trim("doi"), r"^(?i)(https?://(dx\.)?doi\.org/|doi:)", ""))
+    ties = records.filter((F.trim("pmid") != "") & (doi != "")).select(
+        F.concat(F.lit("PMID:"), F.trim("pmid")).alias("a"), F.concat(F.lit("doi:"), doi).alias("b"))
+    # "PMID:" sorts before "doi:", so the smallest name of a paper is a PMID.
+    return connected_components(ties).select(F.col("node").alias("uniquename"), F.col("component").alias("paper"))
+
+
+def merge_references(pub: DataFrame, refs: DataFrame, prop: DataFrame, term: DataFrame,
+                     records: DataFrame | None = None) -> DataFrame:
+    """Publications plus referenced ones not yet present, one row per paper.
+
+    ``records`` (``pmid``, ``doi``) tell which names are of one paper; without
+    them every name is a paper.  A paper keeps the smallest id that it has
+    among stored publications, else it is ``added`` with an id hashed from its
+    name.  Returns ``(pub_id, uniquename, aliases, title, added, properties)``;
+    ``aliases`` are its other names among ``pub`` and ``refs``, and
+    ``properties`` maps each property name to the distinct values under any.
+    """
+    # DOIs do not depend on case.
+    key = F.when(F.lower("uniquename").startswith("doi:"), F.lower("uniquename")).otherwise(F.col("uniquename"))
+    names = pub.select("pub_id", "uniquename", "title").unionByName(
+        refs.select("uniquename").distinct().join(pub.select("uniquename"), "uniquename", "left_anti")
+        .select(F.lit(None).cast("bigint").alias("pub_id"), "uniquename", F.lit(None).cast("string").alias("title")))
+    names = names.withColumn("_key", key)
+    if records is None:
+        names = names.withColumn("paper", F.col("_key"))
+    else:
+        names = names.join(publication_identities(records).withColumnRenamed("uniquename", "_key"), "_key", "left") \
+            .withColumn("paper", F.coalesce("paper", "_key"))
+    new_id = F.expr("4611686018427387904 + pmod(xxhash64('pub', uniquename), 2305843009213693952)")
+    papers = names.groupBy("paper").agg(
+        F.min("pub_id").alias("pub_id"), F.min("uniquename").alias("uniquename"),
+        F.array_sort(F.collect_set("uniquename")).alias("_names"),
+        F.min_by("title", F.when(F.col("title").isNotNull(), F.struct("uniquename", "title"))).alias("title"))
+    papers = papers.select("paper", F.coalesce("pub_id", new_id).alias("pub_id"), "uniquename",
+                           F.array_remove("_names", F.col("uniquename")).alias("aliases"), "title",
+                           F.col("pub_id").isNull().alias("added"))
     types = term.select(F.col("cvterm_id").alias("type_id"), F.col("name").alias("property"))
     properties = (prop.filter((F.col("owner") == "publication") & F.col("value").isNotNull()).join(types, "type_id")
-                  .groupBy(F.col("owner_id").alias("pub_id"), "property")
+                  .join(names.select(F.col("pub_id").alias("owner_id"), "paper"), "owner_id")
+                  .groupBy("paper", "property")
                   .agg(F.array_sort(F.collect_set("value")).alias("values"))
-                  .groupBy("pub_id")
+                  .groupBy("paper")
                   .agg(F.map_from_entries(F.collect_list(F.struct("property", "values"))).alias("properties")))
-    return (pub.select("pub_id", "uniquename", "title", F.lit(False).alias("added")).unionByName(added)
-            .join(properties, "pub_id", "left")
-            .withColumn("properties", F.coalesce("properties", F.create_map().cast("map<string,array<string>>"))))
+    return papers.join(properties, "paper", "left").select(
+        "pub_id", "uniquename", "aliases", "title", "added",
+        F.coalesce("properties", F.create_map().cast("map<string,array<string>>")).alias("properties"))
 
 
 def cited_references(gaf_line: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from genoweave.operators import (annotation_lines, curation, evidence, genome_records, reports,
                                  sequences, terms, views)
-from genoweave.operators import gene_roles, graph, pathways, properties, reference_data
+from genoweave.operators import families, gene_roles, graph, pathways, properties, reference_data, releases
 from genoweave.plans import builds, exports, incremental
 from genoweave.sources import curation_lists, fetched_records, gaf, genome, ontologies
 from genoweave.sources.tables import read_table, read_warehouse
@@ -112,6 +112,10 @@ def gaf_preparation(spark, data_dir):
     return builds.prepare_gaf_files(spark, _t(spark, data_dir, "gaf_line"), _t(spark, data_dir, "id_alias"))
 
 
+def compare_annotation_release(spark, data_dir):
+    return releases.compare_annotation_release(read_warehouse(spark, data_dir), _t(spark, data_dir, "gaf_line"))
+
+
 def curation_rejects(spark, data_dir):
     return builds.curation_rejects(spark, data_dir)
 
@@ -457,6 +461,12 @@ def read_protein_domains(spark, data_dir):
     return fetched_records.read_protein_domains(_t(spark, data_dir, "protein_domain"))
 
 
+def domain_families(spark, data_dir):
+    features = genome.read_genome_features(_t(spark, data_dir, "genome_line"))
+    return families.domain_families(families.protein_genes(features, _t(spark, data_dir, "id_alias")),
+                                    read_protein_domains(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Pathway models
 
@@ -498,6 +508,10 @@ def pathway_gene_network(spark, data_dir):
                                          _t(spark, data_dir, "term"))
 
 
+def pathway_feedback_loops(spark, data_dir):
+    return pathways.pathway_feedback_loops(pathway_gene_network(spark, data_dir))
+
+
 def pathway_context(spark, data_dir):
     return pathways.pathway_context(_models(spark, data_dir))
 
@@ -549,7 +563,8 @@ def default_evidence(spark, data_dir):
 def load_references(spark, data_dir):
     return reference_data.merge_references(_t(spark, data_dir, "pub"),
                                            reference_data.cited_references(_t(spark, data_dir, "gaf_line")),
-                                           _t(spark, data_dir, "prop"), _t(spark, data_dir, "term"))
+                                           _t(spark, data_dir, "prop"), _t(spark, data_dir, "term"),
+                                           _t(spark, data_dir, "pub_record"))
 
 
 def apply_names_and_products(spark, data_dir):
