@@ -301,3 +301,20 @@ def facet_counts(rows: DataFrame, facets: list[str]) -> DataFrame:
     long = rows.select(*[F.col(c).cast("string").alias(c) for c in facets]) \
         .unpivot([], facets, "facet", "value")
     return long.groupBy("facet", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def common_facet_values(rows: DataFrame, facets: list[str], top: int = 20, tracked: int = 4096) -> DataFrame:
+    """``(facet, value, n, max_error)``: the ``top`` commonest values of columns that may have any number of them.
+
+    Every task keeps a frequent-items sketch of at most ``tracked`` values for
+    each facet, and only sketches are merged.  A count is off by ``max_error`` at
+    most, and a value left out is at most that much commoner than the last one
+    listed.  Null values are not counted.
+    """
+    long = rows.select(*[F.col(c).cast("string").alias(c) for c in facets]).unpivot([], facets, "facet", "value")
+    found = long.filter(F.col("value").isNotNull()).groupBy("facet").agg(
+        F.expr(f"approx_top_k(value, {int(top)}, {int(tracked)})").alias("_top"), F.count(F.lit(1)).alias("_rows"))
+    # The sketch's table has room for a third more than it tracks, and errs by 3.5 rows for each row per place.
+    error = F.when(F.size("_top") == 0, 0).otherwise(F.ceil(F.col("_rows") * 3.5 * 0.75 / tracked))
+    return found.select("facet", F.inline("_top"), error.cast("bigint").alias("max_error")).select(
+        "facet", F.col("item").alias("value"), F.col("count").alias("n"), "max_error")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from genoweave.functions.columns import type_terms
 from genoweave.operators import annotation_lines, curation, evidence, genome_records, loading, reports, terms, views
-from genoweave.plans import exports, incremental
+from genoweave.plans import exports, incremental, snapshots
 from genoweave.plans.storage import new_version, write_table, write_tables
 from genoweave.session import output_root
 from genoweave.sources import gaf, genome
@@ -70,16 +70,20 @@ def refresh_views(spark: SparkSession, wh: Warehouse, root: str | None = None) -
 
 def stage_snapshot(spark: SparkSession, tables: dict[str, DataFrame], build_id: str, stage: str,
                    root: str | None = None) -> DataFrame:
-    """Save every table under ``snapshots/<build_id>/<stage>``; return ``(table, rows)``.
-
-    The tables become current together once all are written, so a later
-    snapshot of the same build and stage replaces the earlier one whole.
-    """
-    base = f"{(root or output_root(spark)).rstrip('/')}/snapshots/{build_id}/{stage}"
-    written = write_tables(spark, tables, base)
+    """Save every table under ``snapshots/<build_id>/<stage>``; return ``(table, rows)``."""
+    written = snapshots.write_snapshot(spark, tables, build_id, stage, root)
     return _counts(spark, [(name, df.count()) for name, df in written.items()])
 
 
+def filter_changes(spark: SparkSession, wh: Warehouse, root: str | None = None) -> DataFrame:
+    """Every warehouse row that the curation filters add, remove or change, found by comparing snapshots around them."""
+    build_id = new_version()
+    snapshots.write_snapshot(spark, wh.tables(), build_id, "loaded", root)
+    closure = incremental.maintained_closure(incremental.closure_table(spark, root), wh.term, wh.term_edge)
+    snapshots.write_snapshot(spark, curation.filtered_warehouse(wh, closure=closure).tables(), build_id, "filtered", root)
+    return snapshots.snapshot_changes(spark, build_id, "loaded", "filtered", root)
+
+
 # ---------------------------------------------------------------------------
 # Annotation lines
 

@@ -63,6 +63,8 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str |
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if partition_by and spark.read.schema(df.schema).parquet(path).isEmpty():
+            df.limit(0).write.mode("append").parquet(path)  # without partitions no file would hold the columns
         written[name] = spark.read.parquet(path)
         records.append((name, path, written[name].count(), version))
     now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)

@@ -317,6 +317,10 @@ def stage_snapshot(spark, data_dir):
                                  build_id="manual", stage="warehouse")
 
 
+def filter_changes(spark, data_dir):
+    return builds.filter_changes(spark, read_warehouse(spark, data_dir))
+
+
 def nightly_build(spark, data_dir):
     return builds.nightly_build(spark, data_dir)
 
@@ -584,3 +588,9 @@ def facet_counts(spark, data_dir):
     types = _t(spark, data_dir, "term").select(F.col("cvterm_id").alias("type_id"), F.col("name").alias("type"))
     rows = features.join(types, "type_id", "left")
     return reference_data.facet_counts(rows, ["organism_id", "type", "is_obsolete"])
+
+
+def common_facet_values(spark, data_dir):
+    """The commonest values of columns that have too many to list."""
+    lines = gaf.read_gaf(_t(spark, data_dir, "gaf_line"))
+    return reference_data.common_facet_values(lines, ["symbol", "term_id", "reference", "assigned_by", "date"])
