@@ -37,7 +37,8 @@ SAMPLED = np.uint64(1 << 63)  # hashes below this are half of all
 RANGE = 1 << 19  # shingles, sampled or not, for each range of hashes
 BLOCK = 512  # rows of a block
 COLUMNS = 4096  # shingles multiplied at a time
-AT_ONCE = 16 << 20  # bytes of text whose shingles are held at once
+AT_ONCE = 4 << 20  # bytes of text whose shingles are held at once
+SETS_AT_ONCE = 1 << 20  # shingles of stored sets that are held at once
 
 
 def _signature(shingles: np.ndarray) -> int:
@@ -47,7 +48,7 @@ def _signature(shingles: np.ndarray) -> int:
 def _describe(texts: DataFrame, size: int, with_shingles: bool) -> DataFrame:
     """Per document the number of its shingles, the signature of their set, and the shingles themselves if wanted."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 1, AT_ONCE):
             sizes, signatures, held = [], [], []
             for shingles in shingle_sets(batch.column(1), size):
                 sizes.append(len(shingles))
@@ -154,17 +155,73 @@ def _comparable_sets(texts: DataFrame, described: DataFrame, size: int, percent:
     return stored(loaded.where("signature is not null").dropDuplicates(["signature"]), "shingle-sets")
 
 
+def _rarest_shared(sets: DataFrame, percent: int) -> DataFrame:
+    """``(signature, shingle)``: of each set the rarest shingles in which a similar set must meet it.
+
+    Only shingles that several sets have are listed: those that no other set
+    has come first in the order, and meet nothing.  As in
+    :func:`_own_shingles`, slices of the sets send their shingles in order,
+    packed, to ranges of hashes, which count them and send the shared ones back.
+    """
+    ranges = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // (2 * RANGE) + 1
+    width = np.uint64((1 << 32) // ranges + 1)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(1).value_lengths().to_numpy().astype(np.int64)
+            slices = (np.cumsum(sizes) - sizes) // SETS_AT_ONCE
+            for piece in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(slices)) + 1):
+                for part in (piece[at:at + (1 << 16)] for at in range(0, len(piece), 1 << 16)):
+                    signatures = batch.column(0).slice(part[0], len(part)).to_numpy()
+                    keys = batch.column(1).slice(part[0], len(part)).flatten().to_numpy().view(np.uint64)
+                    numbers = np.repeat(np.arange(len(part)), sizes[part])
+                    order = np.argsort(keys)
+                    keys, numbers = keys[order], numbers[order]
+                    found, first = np.unique((keys >> np.uint64(32)) // width, return_index=True)
+                    bounds = list(zip(first, np.append(first[1:], len(keys))))
+                    own = np.stack([signatures, sizes[part]]).tobytes()
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(found), _signature(signatures.view(np.uint64)))), pa.array(found.astype(np.int64)),
+                         pa.array([packed(keys[a:b], 8) for a, b in bounds], pa.binary()),
+                         pa.array([packed(numbers[a:b], 2) for a, b in bounds], pa.binary()),
+                         pa.array([own] + [b""] * (len(found) - 1), pa.binary())],
+                        names=["source", "range", "keys", "numbers", "sets"])
+
+    def count(parts: pa.Table) -> pa.Table:
+        held = [unpacked(k, 8) for k in parts["keys"].to_pylist()]
+        _, number, counts = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+        columns = []
+        for keys, numbers, n in zip(held, parts["numbers"].to_pylist(),
+                                    np.split(counts[number], np.cumsum([len(h) for h in held])[:-1])):
+            shared = n > 1
+            columns.append((packed(keys[shared], 8), packed(unpacked(numbers, 2)[shared], 2), packed(n[shared], 5)))
+        keys, numbers, counts = zip(*columns)
+        return pa.table({"source": parts["source"], "keys": pa.array(keys, pa.binary()), "numbers": pa.array(numbers, pa.binary()),
+                         "counts": pa.array(counts, pa.binary()), "sets": parts["sets"]})
+
+    def choose(parts: pa.Table) -> pa.Table:
+        signatures, sizes = np.frombuffer(max(parts["sets"].to_pylist(), key=len), dtype=np.int64).reshape(2, -1)
+        keys, numbers, counts = (np.concatenate([unpacked(v, width) for v in parts[name].to_pylist()])
+                                 for name, width in (("keys", 8), ("numbers", 2), ("counts", 5)))
+        numbers = numbers.astype(np.int64)
+        order = np.lexsort((keys, counts, numbers))
+        keys, numbers = keys[order], numbers[order]
+        shared = np.bincount(numbers, minlength=len(sizes))
+        # One more than a similar set can lack, less those that no other set has.
+        left = sizes + (-sizes * percent) // 100 + 1 - (sizes - shared)
+        place = np.arange(len(numbers)) - (np.cumsum(shared) - shared)[numbers]
+        chosen = place < left[numbers]
+        return pa.table({"signature": signatures[numbers[chosen]], "shingle": keys[chosen].view(np.int64)})
+
+    return (sets.select("signature", "shingles")
+            .mapInArrow(deal, "source long, range long, keys binary, numbers binary, sets binary")
+            .groupBy("range").applyInArrow(count, "source long, keys binary, numbers binary, counts binary, sets binary")
+            .groupBy("source").applyInArrow(choose, "signature long, shingle long"))
+
+
 def _meeting(sets: DataFrame, percent: int) -> DataFrame:
     """Edges that tie all sets which share one of their rarest shingles to the smallest of them."""
-    entries = sets.select("signature", "n_shingles", F.explode("shingles").alias("shingle"))
-    frequency = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    shared = entries.join(frequency, "shingle").groupBy("signature", "n_shingles").agg(
-        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
-    # The shingles that no other set has come first and meet nothing.
-    left = _spare(F.col("n_shingles"), percent) + 1 - (F.col("n_shingles") - F.size("shared"))
-    rarest = shared.where(left > 0).select("signature", F.explode(F.slice("shared", 1, left.cast("int"))).alias("s")) \
-        .select("signature", "s.shingle")
-    rarest = stored(rarest, "rarest-shingles")
+    rarest = stored(_rarest_shared(sets, percent), "rarest-shingles")
     hubs = rarest.groupBy("shingle").agg(F.min("signature").alias("hub"), F.count("*").alias("n")).where("n > 1")
     return rarest.join(hubs, "shingle").where("signature != hub").select(
         F.col("signature").alias("a"), F.col("hub").alias("b")).distinct()
