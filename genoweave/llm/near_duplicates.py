@@ -124,17 +124,16 @@ def _own_shingles(texts: DataFrame, size: int, n_shingles: int) -> DataFrame:
             .groupBy("signature").agg(F.max("n_own").alias("n_own")))
 
 
-def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts whose id is in ``ids``.
+def _texts_near(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose id is in ``ids``, and a few others.
 
-    The ids first mark cells of a table of at most 4096 x 4096 two-byte cells,
-    which every task gets, so that few other texts are shuffled for the join.
+    The ids mark cells of a table of at most 4096 x 8192 two-byte cells, which
+    every task gets, so that no text is moved to be joined.
     """
     place = F.xxhash64("doc_id")
-    row, cell = F.pmod(place, F.lit(4096)), F.pmod(F.shiftright(place, 12), F.lit(4096)).cast("short")
+    row, cell = F.pmod(place, F.lit(4096)), F.pmod(F.shiftright(place, 12), F.lit(8192)).cast("short")
     marks = ids.groupBy(row.alias("row")).agg(F.collect_set(cell).alias("cells"))
-    marked = texts.withColumn("row", row).join(F.broadcast(marks), "row").where(F.array_contains("cells", cell))
-    return marked.select(*texts.columns).join(ids, "doc_id", "left_semi")
+    return texts.withColumn("row", row).join(F.broadcast(marks), "row").where(F.array_contains("cells", cell)).select(*texts.columns)
 
 
 def _spare(n, percent: int):
@@ -142,17 +141,16 @@ def _spare(n, percent: int):
     return n - F.ceil(n * percent / 100)
 
 
-def _comparable_sets(texts: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
-    """The shingles of one document of each set that may have a similar one."""
+def _comparable_sets(texts: DataFrame, described: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """One document of each set that may have a similar one, and the shingles of these documents and a few others."""
     n_shingles = described.agg(F.sum("n_shingles")).first()[0] or 0
     own = _own_shingles(texts, size, n_shingles)
     chosen = (described.where("signature is not null and doc_id is not null").groupBy("signature")
               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(own, "signature", "left")
               .where(F.coalesce("n_own", F.lit(0)) <= _spare(F.col("n"), percent)))
     chosen = stored(chosen.select("signature", "doc_id"), "comparable-documents")
-    # A repeated id may bring further texts; each is compared once, by its signature.
-    loaded = _describe(_texts_of(texts, chosen.select("doc_id").distinct()), size, True)
-    return stored(loaded.where("signature is not null").dropDuplicates(["signature"]), "shingle-sets")
+    sets = _describe(_texts_near(texts, chosen), size, True).where("signature is not null")
+    return chosen, stored(sets, "shingle-sets")
 
 
 def _rarest_shared(sets: DataFrame, percent: int) -> DataFrame:
@@ -276,10 +274,11 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     described = stored(_describe(texts, size, False).drop("shingles"), "described-documents")
-    sets = _comparable_sets(texts, described, size, percent)
+    chosen, sets = _comparable_sets(texts, described, size, percent)
     clusters = stored(connected_components(_meeting(sets, percent)), "clusters")
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = sets.join(clusters.join(blocks, "component"), F.col("signature") == F.col("node")).withColumn(
+    placed = clusters.join(blocks, "component").withColumnRenamed("node", "signature").join(chosen, "signature")
+    members = sets.join(placed, ["signature", "doc_id"]).withColumn(
         "block", F.pmod("signature", F.col("blocks")).cast("int"))
     cells = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block",
@@ -287,6 +286,7 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
 
     def multiply(cell: pd.DataFrame) -> pd.DataFrame:
         i, j = cell["i"].iloc[0], cell["j"].iloc[0]
+        cell = cell.drop_duplicates("signature")
         (ids, left), (others, right) = (
             (part["signature"].to_numpy(), [np.asarray(s, dtype=np.int64).view(np.uint64) for s in part["shingles"]])
             for part in (cell[cell["block"] == i], cell[cell["block"] == j]))
