@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from genoweave.llm.tables import stored
+
 UNDETERMINED = "und"
 BITS = 12
 LENGTH_CLASSES = 24
@@ -97,55 +99,59 @@ def _cluster(vectors: np.ndarray, k: int, steps: int = 15) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  sample_per_language: int = 400, max_languages: int = 64, centroids_per_language: int = 4,
-                  slack: float = 0.35) -> LanguageModel:
+                  sample_per_language: int = 400, centroids_per_language: int = 4, slack: float = 0.35) -> LanguageModel:
     """Fit centroids on a bounded sample: about ``sample_per_language`` whole texts of each language.
 
     The sample is taken by a hash of the id, so a rerun takes the same rows.
-    ``max_languages`` bounds the model; more languages are an error.  Rows
-    without a language, or without letters, teach nothing.  ``slack`` times the
-    first percentile of the cosines of training texts of like length is the
-    least that is accepted later.
+    Each language's texts are clustered in a task of their own; only sums and
+    centroids reach the driver.  Rows without a language, or without letters,
+    teach nothing.  ``slack`` times the first percentile of the cosines of
+    training texts of like length is the least that is accepted later.
     """
+    size = 1 << BITS
     labelled = labelled.where(F.col(lang_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().limit(max_languages + 1).collect()}
-    if len(counts) > max_languages:
-        raise ValueError(f"more than {max_languages} languages")
-    if not counts:
-        return LanguageModel([], np.zeros((0, 1 << BITS)), np.ones(1 << BITS))
-    share = F.lit(0.0)
-    for lang, n in counts.items():
-        share = F.when(F.col("lang") == lang, min(1.0, sample_per_language / n)).otherwise(share)
-    features = F.pandas_udf(lambda texts: pd.Series([ngram_counts(t)[0].astype("<u4").tobytes() for t in texts]),
-                            "binary")
-    rows = (labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-            .select("lang", features("text").alias("counts"))
-            .limit(4 * sample_per_language * len(counts)).collect())
-    rows = sorted(((r["lang"], bytes(r["counts"])) for r in rows))
-    langs = np.array([lang for lang, _ in rows], dtype=object)
-    raw = np.stack([np.frombuffer(c, dtype="<u4") for _, c in rows]).astype(np.float64) if rows \
-        else np.zeros((0, 1 << BITS))
-    n_grams = raw.sum(axis=1)
-    langs, raw, n_grams = langs[n_grams > 0], raw[n_grams > 0], n_grams[n_grams > 0]
-    model = LanguageModel([], np.zeros((0, 1 << BITS)), np.log((1 + len(raw)) / (1 + (raw > 0).sum(axis=0))) + 0.1)
-    if not len(raw):
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    per_language = labelled.groupBy("lang").agg((F.lit(1e6 * sample_per_language) / F.count("*")).alias("share"))
+    features = F.pandas_udf(lambda texts: pd.Series([ngram_counts(t)[0].astype("<u4").tobytes() for t in texts]), "binary")
+    rows = stored(labelled.join(per_language, "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share"))
+                  .select("lang", features("text").alias("counts")), "language-samples")
+
+    def matrix(held: pd.DataFrame) -> np.ndarray:
+        raw = np.stack([np.frombuffer(c, dtype="<u4") for c in sorted(held["counts"])]).astype(np.float64)
+        return raw[raw.sum(axis=1) > 0]
+
+    def frequencies(held: pd.DataFrame) -> pd.DataFrame:
+        raw = matrix(held)
+        return pd.DataFrame({"n": [len(raw)], "having": [(raw > 0).sum(axis=0).astype("<i8").tobytes()]})
+
+    n_texts, having = 0, np.zeros(size)
+    for n, part in rows.groupBy("lang").applyInPandas(frequencies, "n long, having binary").toLocalIterator():
+        n_texts, having = n_texts + n, having + np.frombuffer(part, dtype="<i8")
+    model = LanguageModel([], np.zeros((0, size)), np.log((1 + n_texts) / (1 + having)) + 0.1)
+    if not n_texts:
         return model
-    vectors = np.stack([model.vector(c) for c in raw])
-    found = []
-    for lang in sorted(set(langs)):
-        centroids = _cluster(vectors[langs == lang], centroids_per_language)
-        model.languages += [lang] * len(centroids)
-        found.append(centroids)
-    model.centroids = np.concatenate(found)
-    cosines = (vectors @ model.centroids.T).max(axis=1)
-    classes = np.array([_length_class(int(n) // 2) for n in n_grams])
-    least = 1.0
+
+    def clusters(held: pd.DataFrame) -> pd.DataFrame:
+        raw = matrix(held)
+        found = _cluster(np.stack([model.vector(c) for c in raw]), centroids_per_language) if len(raw) else []
+        return pd.DataFrame({"lang": held["lang"].iloc[0], "number": range(len(found)), "centroid": [c.tobytes() for c in found]})
+
+    found = rows.groupBy("lang").applyInPandas(clusters, "lang string, number int, centroid binary").orderBy("lang", "number").collect()
+    fitted = LanguageModel([r["lang"] for r in found], np.stack([np.frombuffer(r["centroid"]) for r in found]), model.idf)
+
+    def cosines(held: pd.DataFrame) -> pd.DataFrame:
+        raw = matrix(held)
+        return pd.DataFrame({"length": [_length_class(int(n) // 2) for n in raw.sum(axis=1)],
+                             "cosine": [float((fitted.centroids @ fitted.vector(c)).max()) for c in raw]})
+
+    by_length = (rows.groupBy("lang").applyInPandas(cosines, "length int, cosine double").groupBy("length")
+                 .agg(F.count("*").alias("n"), F.percentile("cosine", 0.01).alias("low")).collect())
+    low = {r["length"]: r["low"] for r in by_length if r["n"] >= 5}
+    shortest, least = min(r["length"] for r in by_length), 1.0
     for c in range(LENGTH_CLASSES - 1, -1, -1):
-        if (classes == c).sum() >= 5:
-            least = min(least, float(np.quantile(cosines[classes == c], 0.01)))
-        model.limits[c] = least * slack if c >= classes.min() else 0.0
-    return model
+        least = min(least, low.get(c, least))
+        fitted.limits[c] = least * slack if c >= shortest else 0.0
+    return fitted
 
 
 def identify_language(text: Column, model: LanguageModel) -> Column:
