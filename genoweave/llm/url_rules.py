@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from genoweave.llm.shingles import mix
 from genoweave.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-MAX_FILTER_BYTES = 64 << 20
+SEGMENT_BITS = 19  # the bits of a filter are set and sent in segments of 64 KB
 
 
 def url_host(url: Column) -> Column:
@@ -66,25 +67,26 @@ def _hashes(key: Column) -> list[Column]:
 
 
 def build_filter(keys: DataFrame, n_keys: int, level: int = 0, n_hashes: int = 7) -> BloomFilter:
-    """A filter of about 10 bits a key over column ``key``, joined from parts that the tasks fill."""
+    """A filter of about 10 bits a key over column ``key``, joined from segments that the tasks fill."""
     n_words = max(1, -(-n_keys * 10 // 64))
-    if n_words * 8 > MAX_FILTER_BYTES:
-        raise ValueError(f"{n_keys} keys need a filter beyond {MAX_FILTER_BYTES} bytes")
 
-    @F.pandas_udf("array<struct<word:long,bits:long>>")
-    def set_bits(first: pd.Series, second: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<long>")
+    def bits_of(first: pd.Series, second: pd.Series) -> pd.Series:
         a, b = first.to_numpy(np.int64).view(np.uint64), second.to_numpy(np.int64).view(np.uint64)
-        bits = np.stack(list(_bits(a, b, n_hashes, n_words * 64, level)), axis=1)
-        masks = (np.uint64(1) << (bits & np.uint64(63))).view(np.int64)
-        words = (bits >> np.uint64(6)).astype(np.int64)
-        return pd.Series([[{"word": int(w), "bits": int(m)} for w, m in zip(*row)] for row in zip(words, masks)])
-
-    words = np.zeros(n_words, dtype=np.int64)
-    rows = (keys.select(F.inline(set_bits(*_hashes(F.col("key"))))).groupBy("word")
-            .agg(F.expr("bit_or(bits)").alias("bits")).collect())
-    for word, bits in rows:
-        words[word] = bits
-    return BloomFilter(words.view(np.uint64), n_hashes, level)
+        return pd.Series(list(np.stack(list(_bits(a, b, n_hashes, n_words * 64, level)), axis=1).astype(np.int64)))
+
+    def fill(segment: pa.Table) -> pa.Table:
+        held = np.zeros(1 << SEGMENT_BITS, dtype=np.uint8)
+        held[segment["bit"].to_numpy() & ((1 << SEGMENT_BITS) - 1)] = 1
+        return pa.table({"segment": segment["segment"][:1], "bits": pa.array([np.packbits(held, bitorder="little").tobytes()])})
+
+    data = np.zeros(-(-n_words * 64 >> SEGMENT_BITS) << (SEGMENT_BITS - 3), dtype=np.uint8)
+    for segment, bits in (keys.select(F.explode(bits_of(*_hashes(F.col("key")))).alias("bit")).distinct()
+                          .withColumn("segment", F.shiftright("bit", SEGMENT_BITS)).groupBy("segment")
+                          .applyInArrow(fill, "segment long, bits binary").toLocalIterator()):
+        at = segment << (SEGMENT_BITS - 3)
+        data[at:at + len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+    return BloomFilter(data.view("<u8")[:n_words], n_hashes, level)
 
 
 @dataclass(frozen=True)
