@@ -31,6 +31,8 @@ BOILERPLATE = frozenset("""ad ads advert adverts advertisement advertising banne
     sidebar aside complementary widget related recommended share sharing social follow newsletter subscribe subscription
     signup login search cookie cookies consent gdpr notice alert popup modal overlay disclaimer
     comment comments commentlist disqus respond reply replies""".split())
+# A class of this name marks the article, whatever other classes say, as in "header-image article".
+ARTICLE = frozenset("article story".split())
 # With one of these the class tells of a neighbour, as in "page has-sidebar".
 NEIGHBOUR = frozenset("has with no".split())
 # Class names never drop these elements.
@@ -78,8 +80,10 @@ class PageTree(HTMLParser):
             self.in_link = True
         elif tag == "br":
             self.text.append(" ")
-        dropped = tag in DROPPED or tag not in TRUSTED and _is_boilerplate(attrs)
-        if tag in VOID and tag != "hr" or not (tag in BLOCKS or dropped or self.skipped):
+        # A form right below the body that begins before any text wraps the whole page.
+        wrapper = tag == "form" and self.tags[self.stack[-1]] in ("html", "body") and not self.blocks
+        dropped = not wrapper and (tag in DROPPED or tag not in TRUSTED and _is_boilerplate(attrs))
+        if tag in VOID and tag != "hr" or not (tag in BLOCKS or wrapper or dropped or self.skipped):
             return
         self.flush()
         self.in_link = False
@@ -120,6 +124,9 @@ class PageTree(HTMLParser):
 
 
 def _is_boilerplate(attrs: list[tuple[str, str | None]]) -> bool:
+    for name, value in attrs:
+        if name == "class" and value and ARTICLE & set(value.lower().split()):
+            return False
     for name, value in attrs:
         if name in ("class", "id", "role") and value:
             words = {word.lower() for word in _WORDS.findall(value)}
@@ -149,10 +156,13 @@ def extract_text(html: str | None) -> str:
     if not scores:
         return ""
     best = max(scores, key=lambda n: (scores[n], -n))
-    top = best
-    while top >= 0 and page.tags[top] != "article":
-        top = page.parents[top]
-    best = top if top >= 0 else best
+    for holder in ("article", "main"):
+        top = best
+        while top >= 0 and page.tags[top] != holder:
+            top = page.parents[top]
+        if top >= 0:
+            best = top
+            break
     kept = [(best, page.last[best])]
     beside = page.parents[best]
     if beside >= 0:
@@ -164,6 +174,10 @@ def extract_text(html: str | None) -> str:
                 size[1] += linked
         good = {n for n, s in scores.items() if page.parents[n] == beside and s >= SIBLING_SHARE * scores.get(best, 0)}
         good |= {n for n, (size, linked) in prose.items() if page.tags[n] == "p" and size > 80 and linked < size / 4}
+        if page.tags[best] == "section":  # an article may have short sections, too
+            inside = {n: [text for node, text, linked in page.blocks if n <= node <= page.last[n] and linked < len(text) / 2]
+                      for n in range(len(page.tags)) if page.tags[n] == "section" and page.parents[n] == beside}
+            good |= {n for n, texts in inside.items() if texts}
         kept += [(n, page.last[n]) for n in good if n != best]
     return "\n".join(text for node, text, _ in page.blocks if any(first <= node <= last for first, last in kept))
 
