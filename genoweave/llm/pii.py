@@ -39,7 +39,8 @@ INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 _ODD = rf"[{INVISIBLE}\u0370-\u04ff\uff01-\uff5e\U0001d400-\U0001d7ff]"
 
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_DIGITS = rf"\b{_WORD}(?:[ -](?:{_WORD}|[0-9]))++\b"
+# Several in a row, among them digits that stand alone, or one beside a spelled dot.
+_DIGITS = rf"\b{_WORD}(?:[ -](?:{_WORD}|[0-9])\b)++|(?<=[ ]dot[ ]){_WORD}\b|\b{_WORD}(?=[ ]dot[ ])"
 _AT = r"[ ]?[(\[{<][ ]?at[ ]?[)\]}>][ ]?"
 _DOT = r"[ ]?[(\[{<][ ]?dot[ ]?[)\]}>][ ]?"
 _PLAIN_AT = r"(?<=[A-Za-z0-9])[ ]at[ ](?=[A-Za-z0-9-]{1,63}(?:[ ]dot[ ]|[ ]?[(\[{<][ ]?dot)[ A-Za-z0-9)\]}>])"

@@ -94,6 +94,8 @@ def test_plain_personal_spans_match_the_patterns():
     ("write jane at mail dot org now", "email", "jane at mail dot org"),
     ("server 10.0.0.\uff11 is up", "ip", "10.0.0.\uff11"),
     ("call +one five five five zero one zero two zero three now", "phone", "+one five five five zero one zero two zero three"),
+    ("call +one five five five 010 2030 now", "phone", "+one five five five 010 2030"),
+    ("server one two seven dot zero dot zero dot one is up", "ip", "one two seven dot zero dot zero dot one"),
     ("m\u0430x@mail.org", "email", "m\u0430x@mail.org"),
     ("to j\u043ehn.smith@mail.org now", "email", "j\u043ehn.smith@mail.org"),
     ("server 10.0.0.1\uff12 is up", "ip", "10.0.0.1\uff12")])
@@ -208,3 +210,44 @@ def test_a_cascade_of_very_few_keys_ends(spark):
     universe = spark.range(30000).select(F.concat(F.lit("k"), "id").alias("key"))
     for n in (1, 3, 6):
         assert url_rules.build_cascade(universe.where(F.col("key").isin([f"k{i}" for i in range(n)])), universe).levels
+
+
+def paragraphs(*words):
+    return "".join(f"<p>{' '.join([word] * 30)}, and, so, on.</p>" for word in words)
+
+
+def lines(*words):
+    return [f"{' '.join([word] * 30)}, and, so, on." for word in words]
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f"<main><section>{paragraphs('long', 'more')}</section><section><h2>Short</h2><p>One line.</p></section></main><footer>x</footer>",
+     [*lines("long", "more"), "Short", "One line."]),
+    (f"<div><section>{paragraphs('long', 'more')}</section><section><p>One line.</p></section><section><a href='/'>Next page</a></section></div>",
+     [*lines("long", "more"), "One line."]),
+    (f"<body><form action='/'><nav>Menu</nav><div>{paragraphs('long')}</div><button>Go</button></form></body>", lines("long")),
+    (f"<body>{paragraphs('long')}<form>Write to us</form></body>", lines("long")),
+    (f"<body><div class='header-image article'>{paragraphs('long')}</div><div class='site-header'>Name</div></body>", lines("long"))])
+def test_articles_are_kept_whole(page, expected):
+    assert html_text.extract_text(page).split("\n") == expected
+
+
+def test_a_hundred_languages_are_learned(spark):
+    rng = random.Random(8)
+    letters = {f"l{i:03}": [chr(0x4e00 + 50 * i + k) for k in range(30)] for i in range(100)}
+    rows = [(i * 6 + n, " ".join("".join(rng.choice(own) for _ in range(4)) for _ in range(40)), lang)
+            for i, (lang, own) in enumerate(letters.items()) for n in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(docs)
+    found = docs.select("lang", language.identify_language(F.col("text"), model)["lang_pred"].alias("found"))
+    assert len(set(model.languages)) == 100 and found.where("lang != found").count() < 30
+
+
+def test_filter_segments_join_to_one_filter(spark, monkeypatch):
+    monkeypatch.setattr(url_rules, "SEGMENT_BITS", 9)
+    keys = spark.range(3000).select(F.col("id").cast("string").alias("key"))
+    cascade = url_rules.build_cascade(keys.where("id % 7 = 0"), keys)
+    assert len(cascade.levels[0].words) * 64 > 4 << 9
+    hashes = keys.select("key", *url_rules._hashes(F.col("key"))).toPandas()
+    first, second = (hashes.iloc[:, i].to_numpy().view("uint64") for i in (1, 2))
+    assert (cascade.contains(first, second) == (hashes["key"].astype(int) % 7 == 0)).all()
