@@ -111,9 +111,10 @@ def fit_languages(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str
     size = 1 << BITS
     labelled = labelled.where(F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    per_language = labelled.groupBy("lang").agg((F.lit(1e6 * sample_per_language) / F.count("*")).alias("share"))
+    # Stored, the shares of the languages are known to be few, and no text is moved to be joined with them.
+    shares = stored(labelled.groupBy("lang").agg((F.lit(1e6 * sample_per_language) / F.count("*")).alias("share")), "language-shares")
     features = F.pandas_udf(lambda texts: pd.Series([ngram_counts(t)[0].astype("<u4").tobytes() for t in texts]), "binary")
-    rows = stored(labelled.join(per_language, "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share"))
+    rows = stored(labelled.join(shares, "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share"))
                   .select("lang", features("text").alias("counts")), "language-samples")
 
     def matrix(held: pd.DataFrame) -> np.ndarray:
