@@ -130,8 +130,8 @@ def stamp_provenance(gaf_line: DataFrame, database: str = "FX",
 def remap_taxa(gaf_line: DataFrame, taxon_map: DataFrame) -> DataFrame:
     """Replace retired taxon ids in field 13 by canonical ones.
 
-    ``taxon_map`` holds ``(old_taxon, new_taxon)`` such as ``taxon:70002`` to
-    ``taxon:70001``; it is a short configured list and is broadcast.
+    ``taxon_map`` holds ``(old_taxon, new_taxon)`` such as ``taxon:70235`` to
+    ``taxon:70234``; it is a short configured list and is broadcast.
     Output: ``file, line_no, taxon, remapped``.
     """
     lines = data_lines(gaf_line).select("file", "line_no", field(F.col("fields"), 13).alias("old_taxon"))

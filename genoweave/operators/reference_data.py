@@ -44,13 +44,24 @@ EXTENSION_RESTRICTIONS = {
     "subunit_composition": ["located_in"],
 }
 
-# Vocabularies of this warehouse's own terms.
+# Vocabularies that the jobs of this warehouse write terms of: id prefix, and terms with their definitions.
 OWN_VOCABULARIES = {
-    "gene_status": "How far the role of a gene has been studied",
-    "curation_note": "Remarks of curators on a gene record",
+    "gene_status": ("GST", {
+        "published": "Low-throughput evidence tells in which process the gene takes part",
+        "biological role inferred": "Evidence of another kind tells in which process the gene takes part",
+        "conserved unknown": "The gene has an ortholog in another organism, but no known process",
+        "uncharacterized": "Nothing is known of the gene's role",
+    }),
+    "feature_cvtermprop_type": ("FPT", {
+        "evidence": "Evidence code of an annotation",
+        "date": "Date on which an annotation was made",
+        "assigned_by": "Database that made an annotation",
+        "with": "First identifier that supports an annotation's evidence",
+        "extension": "Relations that narrow an annotation down",
+    }),
 }
-# Retired ids of the warehouse's organisms and the ids that replace them.
-RETIRED_TAXA = {"taxon:70002": "taxon:70001"}
+# An organism of the warehouse that has two ids, and the one to keep.
+RETIRED_TAXA = {"taxon:70235": "taxon:70234"}
 
 
 # ---------------------------------------------------------------------------
@@ -157,21 +168,22 @@ def check_term_names(term: DataFrame, used: DataFrame, allowed: DataFrame | None
 
 
 def seed_vocabularies(spark: SparkSession, term: DataFrame,
-                      vocabularies: dict[str, str] | None = None, db_prefix: str = "FXO") -> DataFrame:
-    """Term rows for configured vocabularies that the warehouse does not have yet.
+                      vocabularies: dict[str, tuple[str, dict[str, str]]] | None = None) -> DataFrame:
+    """Term rows for the configured terms that the warehouse does not have yet.
 
-    Each new vocabulary gets a root term named after it, with its
-    definition and an accession under ``db_prefix``; ids are hashed from the
-    name so that a rerun gives the same rows.
+    ``vocabularies`` maps a vocabulary to its id prefix and its terms with their
+    definitions.  A term is present if its vocabulary has one of that name.  Ids
+    are hashed from vocabulary and name, so that a rerun gives the same rows.
     """
-    vocabularies = vocabularies or OWN_VOCABULARIES
-    seeds = spark.createDataFrame(sorted(vocabularies.items()), "cv_name string, definition string")
-    missing = seeds.join(term.select("cv_name").distinct(), "cv_name", "left_anti")
+    vocabularies = OWN_VOCABULARIES if vocabularies is None else vocabularies
+    rows = [(cv, prefix, name, text) for cv, (prefix, terms) in sorted(vocabularies.items()) for name, text in terms.items()]
+    seeds = spark.createDataFrame(rows, "cv_name string, prefix string, name string, definition string")
+    missing = seeds.join(term.select("cv_name", "name").distinct(), ["cv_name", "name"], "left_anti")
+    hashed = F.xxhash64(F.lit("vocabulary"), "cv_name", "name")
     return missing.select(
-        F.expr("4611686018427387904 + pmod(xxhash64('vocabulary', cv_name), 2305843009213693952)").alias("cvterm_id"),
-        "cv_name", F.concat(F.lit(f"{db_prefix}:"), F.col("cv_name")).alias("accession"),
-        F.col("cv_name").alias("name"), "definition", F.lit(False).alias("is_obsolete"),
-        F.array().cast("array<string>").alias("synonyms"))
+        (F.lit(1 << 62) + F.pmod(hashed, F.lit(1 << 61))).alias("cvterm_id"), "cv_name",
+        F.concat_ws(":", "prefix", F.lpad(F.pmod(hashed, F.lit(10_000_000)).cast("string"), 7, "0")).alias("accession"),
+        "name", "definition", F.lit(False).alias("is_obsolete"), F.array().cast("array<string>").alias("synonyms"))
 
 
 def evidence_default_rules(annotation: DataFrame, prop: DataFrame, term: DataFrame,

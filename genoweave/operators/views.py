@@ -165,11 +165,11 @@ def _finish(rows: DataFrame, wh: Warehouse, kinds: tuple[str, ...]) -> DataFrame
     """
     genes = wh.feature.select(F.col("feature_id").alias("gene_feature_id"),
                               F.col("uniquename").alias("gene_uniquename"), "organism_id")
-    pubs = wh.pub.select("pub_id", F.col("uniquename").alias("pmid"))
+    pubs = wh.pub.select("pub_id", F.col("uniquename").alias("pmid")).join(
+        publication_flag(wh.pub, wh.prop, wh.term), "pub_id", "left")
     out = (rows.join(pubs, "pub_id")
            .join(genes, "gene_feature_id")
            .join(owner_properties(wh.prop, wh.term, kinds), ["owner_kind", "owner_id"], "left")
-           .join(publication_flag(wh.pub, wh.prop, wh.term), "pub_id", "left")
            .join(organism_taxon(wh.prop), "organism_id", "left"))
     out = out.withColumn("_owner_key", F.concat_ws(" ", "owner_kind", F.col("owner_id").cast("string")))
     out = resolve_unique(out, UNIQUE_COLUMNS, "gene_annotations")
@@ -186,7 +186,7 @@ def _annotation_branch_rows(wh: Warehouse, paths: tuple[str, ...],
                             resolved: DataFrame | None = None) -> DataFrame:
     resolved = resolved if resolved is not None else resolved_annotations(wh.annotation, wh.term, wh.term_edge)
     bridge = graph.gene_bridge(wh.feature, wh.feature_edge, wh.term, paths)
-    narrow = resolved.select("feature_cvterm_id", "feature_id", "pub_id", "base_cv_name").distinct()
+    narrow = resolved.select("feature_cvterm_id", "feature_id", "pub_id", "base_cv_name")
     gi = F.col("path") == F.lit(graph.BRIDGE_GENOTYPE_INTERACTION)
     return (narrow.join(bridge, "feature_id")
             .select("gene_feature_id", F.lit("annotation").alias("owner_kind"),

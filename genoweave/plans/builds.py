@@ -9,13 +9,13 @@ stops the build before anything later is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoweave.functions.columns import type_terms
 from genoweave.operators import annotation_lines, curation, evidence, genome_records, loading, reports, terms, views
 from genoweave.plans import exports, incremental, snapshots
-from genoweave.plans.storage import new_version, write_table, write_tables
+from genoweave.plans.storage import new_version, read_current, write_table
 from genoweave.session import output_root
 from genoweave.sources import gaf, genome
 from genoweave.sources.tables import WAREHOUSE_TABLES, Warehouse, read_table, read_warehouse
@@ -112,6 +112,11 @@ def load_annotation_lines(spark: SparkSession, gaf_line: DataFrame, feature: Dat
     return out
 
 
+def _folder_name(file: Column) -> Column:
+    """A name for one input file's output folder; the checksum keeps apart names that differ in other characters only."""
+    return F.concat_ws("-", F.regexp_replace(file, "[^A-Za-z0-9._-]", "_"), F.substring(F.sha2(file.cast("binary"), 256), 1, 8))
+
+
 def prepare_gaf_files(spark: SparkSession, gaf_line: DataFrame, id_alias: DataFrame,
                       taxon: str = annotation_lines.DEFAULT_TAXON, out_dir: str | None = None) -> DataFrame:
     """Keep one taxon's lines with resolved gene ids and write one gzipped file per input file.
@@ -121,7 +126,7 @@ def prepare_gaf_files(spark: SparkSession, gaf_line: DataFrame, id_alias: DataFr
     """
     prepared = annotation_lines.prepare_gaf_lines(gaf_line, id_alias, taxon)
     base = f"{(out_dir or output_root(spark)).rstrip('/')}/prepared_gaf/{new_version()}"
-    (prepared.withColumn("source", F.regexp_replace("file", "[^A-Za-z0-9._-]", "_"))
+    (prepared.withColumn("source", _folder_name(F.col("file")))
      .repartition("source").sortWithinPartitions("source", "line_no")
      .select("source", "text")
      .write.partitionBy("source").text(base, compression="gzip"))
@@ -138,7 +143,7 @@ def clean_genome_files(spark: SparkSession, lines: DataFrame, id_alias: DataFram
     cleaned = genome_records.clean_genome_records(lines, id_alias)
     written = write_table(spark, cleaned, "cleaned_genome_lines", out_dir)
     base = f"{(out_dir or output_root(spark)).rstrip('/')}/cleaned_genome_text/{new_version()}"
-    (written.withColumn("source", F.regexp_replace("file", "[^A-Za-z0-9._-]", "_"))
+    (written.withColumn("source", _folder_name(F.col("file")))
      .repartition("source").sortWithinPartitions("source", "record_no", "line_no")
      .select("source", "text").write.partitionBy("source").text(base))
     return written.select(*genome_records.LINE_COLUMNS)
@@ -254,7 +259,7 @@ def nightly_build(spark: SparkSession, data_dir: str, build_id: str | None = Non
     stage_snapshot(spark, wh.tables(), build_id, "filtered", root)
 
     views_written = refresh_views(spark, wh, root)
-    exports.write_gene_documents(spark, wh, root)
+    exports.write_gene_documents(spark, wh, root, gene_annotations=read_current(spark, "gene_annotations", root))
     lines = read_table(spark, data_dir, "genome_line")
     features, chunks = genome.read_genome_features(lines), genome.read_sequences(lines)
     exports.export_fasta(spark, features, chunks, root)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from genoweave.operators import (annotation_lines, curation, evidence, genome_records, reports,
                                  sequences, terms, views)
-from genoweave.operators import families, gene_roles, graph, pathways, properties, reference_data, releases
+from genoweave.operators import families, gene_roles, gene_similarity, graph, pathways, properties, reference_data, releases
 from genoweave.plans import builds, exports, incremental
 from genoweave.sources import curation_lists, fetched_records, gaf, genome, ontologies
 from genoweave.sources.tables import read_table, read_warehouse
@@ -360,6 +360,12 @@ def phenotype_process_enrichment(spark, data_dir):
     return gene_roles.phenotype_process_enrichment(wh, curation.ontology_closure(wh.term, wh.term_edge))
 
 
+def similar_genes(spark, data_dir):
+    wh = read_warehouse(spark, data_dir)
+    closure = curation.ontology_closure(wh.term, wh.term_edge)
+    return gene_similarity.similar_genes(gene_similarity.gene_processes(wh, closure))
+
+
 # ---------------------------------------------------------------------------
 # Ontology and curation filters
 

@@ -56,11 +56,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ])
 
 
-def read_pathway_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed pathway models, one nested row per model, as stored."""
-    return spark.read.parquet(table_path(data_dir, "pathway_model"))
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """The normalised warehouse tables that the views read."""

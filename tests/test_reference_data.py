@@ -11,6 +11,22 @@ def test_retired_taxa_take_the_id_that_replaces_them(spark):
     assert rows(out, "line_no", "taxon", "remapped") == [(1, "taxon:70234", True), (2, "taxon:1", False)]
 
 
+def test_taxa_of_living_organisms_stay_by_default(spark):
+    line = "\t".join(["x"] * 12)
+    gaf = table(spark, "gaf_line", [("f", i, f"{line}\ttaxon:{t}") for i, t in enumerate((70001, 70002, 70234, 70235))])
+    assert rows(reference_data.remap_taxa(gaf), "line_no", "taxon") == [
+        (0, "taxon:70001"), (1, "taxon:70002"), (2, "taxon:70234"), (3, "taxon:70234")]
+
+
+def test_only_missing_terms_are_seeded(spark):
+    term = table(spark, "term", [(1, "v", None, "held", None, False, None), (2, "w", None, "new", None, False, None)])
+    config = {"v": ("V", {"held": "is there", "new": "is not"}), "empty": ("E", {})}
+    seeded = reference_data.seed_vocabularies(spark, term, config)
+    assert rows(seeded, "cv_name", "name", "definition", "is_obsolete") == [("v", "new", "is not", False)]
+    row, again = seeded.first(), reference_data.seed_vocabularies(spark, term, config).first()
+    assert row == again and row.cvterm_id >= 1 << 62 and row.accession.startswith("V:") and len(row.accession) == 9
+
+
 def test_an_organism_has_a_taxon_only_if_it_has_one(spark):
     prop = table(spark, "prop", [(1, "organism", 16, 29, "70235", 0), (2, "organism", 16, 29, "70234", 0),
                                  (3, "organism", 11, 29, "70001", 0)])
