@@ -12,7 +12,7 @@ documents, and there is no padding at all.
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,19 +23,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = "<|endoftext|>"
 DOCUMENTS_AT_ONCE = 256
 
 
+def _byte_alphabet() -> dict[str, int]:
+    """The characters by which byte-level vocabularies write bytes: printable ones as they are, others from 256 on."""
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 @lru_cache(maxsize=2)
-def load_encoder(ranks_path: str):
-    """The byte-level BPE encoder whose ranks are in the given file."""
+def load_encoder(tokenizer_path: str):
+    """The byte-level BPE encoder of a tokenizer file.
+
+    Tokens are numbered in the order of their merges, so a token's id is its
+    rank.  ``tiktoken`` gives the same ids as ``tokenizers`` in a quarter of the time.
+    """
     import tiktoken
 
-    with open(ranks_path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={END_OF_TEXT: len(ranks)})
+    with open(tokenizer_path, encoding="utf-8") as file:
+        tokenizer = json.load(file)
+    byte = _byte_alphabet()
+    special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token): rank for token, rank in tokenizer["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def piece_lengths(n_tokens: int, longest: int) -> list[int]:
@@ -61,10 +73,10 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, *, id_col: str = "doc_id
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
-    ranks_path = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
+    tokenizer_path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(ranks_path)
+        encoder = load_encoder(tokenizer_path)
         for batch in batches:
             for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                 part = batch.slice(at, DOCUMENTS_AT_ONCE)
