@@ -17,6 +17,14 @@ from genoweave.llm import contamination, language, near_duplicates, packing, pii
 from genoweave.llm.tables import read, stored
 
 
+def _with_text_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key for each id and text, in a column that they don't have yet."""
+    name = "text_key"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return docs.withColumn(name, contamination.text_key(F.col("doc_id"), F.col("text"))), name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are in none of the languages which the labelled documents teach, and texts without letters.
 
@@ -33,26 +41,26 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Texts that share an id are told apart.  Documents without words, and rows without an id, stay.
     """
-    keyed = docs.withColumn("text_key", contamination.text_key(F.col("doc_id"), F.col("text")))
+    keyed, key = _with_text_key(docs)
     known = keyed.where("doc_id is not null")
-    groups = near_duplicates.near_duplicate_groups(known, id_col="text_key") \
-        .select(F.col("doc_id").alias("text_key"), "component_id").distinct()
-    rows = known.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
-    members = stored(groups.join(rows, "text_key"), "grouped-documents")
-    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("first")) \
-        .select("first.text_key", F.lit(True).alias("first"))
-    changed = stored(members.join(first, "text_key", "left").where("first is null or n_rows > 1")
-                     .select("text_key", "first"), "duplicate-documents")
-    return keyed.join(changed, "text_key", "left_anti").select(docs.columns).unionByName(
-        keyed.join(changed.where("first"), "text_key", "left_semi").dropDuplicates(["text_key"]).select(docs.columns))
+    groups = near_duplicates.near_duplicate_groups(known, id_col=key) \
+        .select(F.col("doc_id").alias(key), "component_id").distinct()
+    rows = known.groupBy(key).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
+    members = stored(groups.join(rows, key), "grouped-documents")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", key)).alias("first")) \
+        .select(f"first.{key}", F.lit(True).alias("first"))
+    changed = stored(members.join(first, key, "left").where("first is null or n_rows > 1")
+                     .select(key, "first"), "duplicate-documents")
+    return keyed.join(changed, key, "left_anti").select(docs.columns).unionByName(
+        keyed.join(changed.where("first"), key, "left_semi").dropDuplicates([key]).select(docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item, or a whole shorter item."""
     found = contamination.contaminated_documents(docs, read(spark, data_dir, "benchmark"))
-    hit = stored(found.where("n_hit > 0").select("text_key").distinct(), "contaminated-documents")
-    return docs.withColumn("text_key", contamination.text_key(F.col("doc_id"), F.col("text"))) \
-        .join(hit, "text_key", "left_anti").select(docs.columns)
+    keyed, key = _with_text_key(docs)
+    hit = stored(found.where("n_hit > 0").select(F.col("text_key").alias(key)).distinct(), "contaminated-documents")
+    return keyed.join(hit, key, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
