@@ -28,7 +28,12 @@ def test_neighbours_are_nearly_those_of_brute_force(spark):
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda f: f.__name__)
 def test_query_runs_on_odd_tables(spark, data_root, query):
-    assert query(spark, f"{data_root}/odd").collect()
+    folder, parameters = f"{data_root}/odd", list(inspect.signature(query).parameters)
+    if parameters == ["spark", "data_dir"]:
+        assert query(spark, folder).collect()
+    else:  # these take their table
+        table = {"docs": "documents", "vectors": "embeddings"}[parameters[0]]
+        assert query(spark.read.parquet(f"{folder}/{table}.parquet")).collect()
 
 
 def test_empty_tables_give_empty_results(spark):
