@@ -20,7 +20,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
     The copy cuts the lineage, survives the loss of any executor, and gives
@@ -28,7 +28,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     it is small.
     """
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -66,6 +66,21 @@ def test_anchors_with_many_stretches_are_not_sorted_in_one_task(spark, monkeypat
     assert got == set(plain.without_repeats(rows, 50)) and sizes.value == 0
 
 
+def test_copies_are_removed_without_moving_their_text(spark, monkeypatch):
+    candidates, moved = repeats._candidates, []
+
+    def watched(*args):
+        found = candidates(*args)
+        moved.append(found.where("stretch is not null").count())
+        return found
+
+    monkeypatch.setattr(repeats, "_candidates", watched)
+    rows = [(i, sentence(400 + i % 6, 60)) for i in range(18)]
+    out = repeats.remove_repeats(frame(spark, rows).repartition(5))
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out.collect())
+    assert got == plain.without_repeats(rows, 50) and moved == [0]
+
+
 def test_contamination_matches_plain_python(spark, docs):
     items = [(1, sentence(2, 30)), (2, "two"), (3, None), (4, "..."), (10, sentence(3, 12)), (11, sentence(9, 20))]
     out = contamination.contaminated_documents(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
