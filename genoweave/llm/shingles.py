@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK = 1 << 20
+CHUNK = 1 << 18  # bytes of text whose words are hashed at once: each takes about fifty bytes then
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
@@ -95,7 +95,8 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
     words, bounds = word_hashes(texts)
     runs = np.zeros(max(len(words) - size + 1, 0), dtype=np.uint64)
     for j in range(size):
-        runs = runs * _BASE + words[j:j + len(runs)]
+        runs *= _BASE
+        runs += words[j:j + len(runs)]
     runs = mix(runs)
     for a, b in zip(bounds[:-1], bounds[1:]):
         if b - a >= size:

@@ -1,11 +1,13 @@
 """Text operators on small rows made up for these tests, most of them against plain Python."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from genoweave.llm import contamination, html_text, language, near_duplicates, packing, pii, quality, repeats, url_rules
+from genoweave.llm import contamination, html_text, language, near_duplicates, packing, pii, quality, repeats, shingles, url_rules
 from tests.llm import plain
 
 DOCS = "doc_id long, text string, note string"
@@ -34,6 +36,16 @@ def test_near_groups_match_all_pairs(spark, docs):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in out.collect()) == plain.near_groups(docs)
 
 
+def test_hashing_words_is_bounded_in_memory():
+    texts = pa.array(["some words of a text " * 200] * 1000)
+    tracemalloc.start()
+    try:
+        shingles.word_hashes(texts)
+        assert tracemalloc.get_traced_memory()[1] < 9 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_near_groups_larger_than_a_block_are_found_whole(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     words = sentence(6, 120).split()
