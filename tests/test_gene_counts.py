@@ -1,5 +1,6 @@
 """Estimated gene counts per term and organism on a small hand-worked graph."""
 
+from genoweave.operators import curation
 from genoweave.operators.curation import approx_gene_counts_by_organism
 
 
@@ -13,3 +14,16 @@ def test_genes_count_once_for_a_term_and_its_ancestors(spark):
     taxa = spark.createDataFrame([(7, "70002"), (7, "70001"), (7, None)], "organism_id long, value string")
     out = approx_gene_counts_by_organism(annotation, closure, credited, taxa).collect()
     assert sorted(map(tuple, out)) == [(10, 7, ["70001", "70002"], 1), (11, 7, ["70001", "70002"], 2), (11, 8, [], 1)]
+
+
+def test_more_annotations_are_lifted_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(curation, "LIFTED_AT_ONCE", 4)
+    closure = spark.createDataFrame([(2, 1, "is_a", 1), (3, 2, "is_a", 1), (3, 1, "is_a", 2), (3, 1, "part_of", 2)],
+                                    "subject_id long, object_id long, relation string, distance int")
+    annotation = spark.createDataFrame([(f, 3, f % 2 == 1) for f in range(20)] + [(0, 1, False), (0, 3, False)],
+                                       "feature_id long, cvterm_id long, is_not boolean")
+    lifted = curation.propagated_annotations(annotation, closure)
+    assert lifted.rdd.getNumPartitions() == 6
+    assert sorted(map(tuple, lifted.collect())) == sorted(
+        [(f, 3, f % 2 == 1, True) for f in range(20)]
+        + [(f, t, False, (f, t) == (0, 1)) for f in range(0, 20, 2) for t in (1, 2)])
