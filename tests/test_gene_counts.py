@@ -27,3 +27,13 @@ def test_more_annotations_are_lifted_in_more_parts(spark, monkeypatch):
     assert sorted(map(tuple, lifted.collect())) == sorted(
         [(f, 3, f % 2 == 1, True) for f in range(20)]
         + [(f, t, False, (f, t) == (0, 1)) for f in range(0, 20, 2) for t in (1, 2)])
+
+
+def test_annotations_dealt_alike_are_compared_part_by_part(spark):
+    closure = spark.createDataFrame([(2, 1), (3, 2), (3, 1)], "subject_id long, object_id long")
+    annotation = spark.createDataFrame([(f, f % 3 + 1, False) for f in range(12)],
+                                       "feature_id long, cvterm_id long, is_not boolean")
+    before, after = (curation.propagated_annotations(a, closure, 5) for a in (annotation, annotation.filter("cvterm_id < 3")))
+    lost = before.join(after.hint("merge"), ["feature_id", "cvterm_id", "is_not"], "left_anti")
+    assert lost.rdd.getNumPartitions() == 5
+    assert sorted(map(tuple, lost.collect())) == [(f, t, False, t == 3) for f in (2, 5, 8, 11) for t in (1, 2, 3)]
