@@ -37,3 +37,11 @@ def test_annotations_dealt_alike_are_compared_part_by_part(spark):
     lost = before.join(after.hint("merge"), ["feature_id", "cvterm_id", "is_not"], "left_anti")
     assert lost.rdd.getNumPartitions() == 5
     assert sorted(map(tuple, lost.collect())) == [(f, t, False, t == 3) for f in (2, 5, 8, 11) for t in (1, 2, 3)]
+
+
+def test_counts_do_not_depend_on_the_parts_that_are_lifted(spark, monkeypatch):
+    monkeypatch.setattr(curation, "LIFTED_AT_ONCE", 1)
+    closure = spark.createDataFrame([(2, 1), (3, 2), (3, 1)], "subject_id long, object_id long")
+    annotation = spark.createDataFrame([(7, 3, False), (7, 3, False), (7, 1, False), (8, 2, False), (9, 3, True)],
+                                       "feature_id long, cvterm_id long, is_not boolean")
+    assert sorted(map(tuple, curation.term_gene_counts(annotation, closure).collect())) == [(1, 2, 1), (2, 2, 1), (3, 1, 1)]
