@@ -45,3 +45,16 @@ def test_counts_do_not_depend_on_the_parts_that_are_lifted(spark, monkeypatch):
     annotation = spark.createDataFrame([(7, 3, False), (7, 3, False), (7, 1, False), (8, 2, False), (9, 3, True)],
                                        "feature_id long, cvterm_id long, is_not boolean")
     assert sorted(map(tuple, curation.term_gene_counts(annotation, closure).collect())) == [(1, 2, 1), (2, 2, 1), (3, 1, 1)]
+
+
+def test_redundant_annotations_are_found_over_several_parts(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(curation, "lifting_parts", lambda rows: counted.append(rows.count()) or 3)
+    closure = spark.createDataFrame([(2, 1), (3, 2), (3, 1)], "subject_id long, object_id long")
+    annotation = spark.createDataFrame([(1, 7, 3, 1, False), (2, 7, 1, 1, False), (3, 8, 1, 1, False), (4, 8, 1, 1, False)],
+                                       "feature_cvterm_id long, feature_id long, cvterm_id long, pub_id long, is_not boolean")
+    ranks = spark.createDataFrame([(i, 1) for i in range(1, 5)], "feature_cvterm_id long, rank int")
+    term = spark.createDataFrame([(i, "process") for i in (1, 2, 3)], "cvterm_id long, cv_name string")
+    kept = curation.drop_redundant_annotations(annotation, ranks, closure, term)
+    assert sorted(r.feature_cvterm_id for r in kept.collect()) == [1, 3]
+    assert counted == [4]
