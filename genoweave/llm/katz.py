@@ -5,16 +5,15 @@ have their count, discounted by Good and Turing's estimate; what the discounts
 free goes to the other tokens, in proportion to their probability without
 context, so that every context's probabilities add up to one exactly.
 
-The commonest words have pairs of their own.  All other words, unseen ones
-included, are one class there, and within the class their own discounted counts
-tell them apart.  So the numbers that belong to single contexts are bounded, and
-every task holds them.  Counts of words and pairs are not: they are stored in a
-table of partitions by the hash of what they count.
+Every word of the training texts has pairs of its own; words that training lacks
+are one unseen word.  What belongs to the commonest words as contexts is bounded,
+and every task holds it.  What belongs to rarer words and to pairs is not: it is
+stored in a table of partitions by hash.
 
 Writing ``a`` for a context's backoff weight, ``P(x | h)`` is ``a(h) P(x)``, times
 a correction if the pair was seen.  A text's score is therefore a sum that every
-task can begin, plus corrections for its pairs and rare words.  These are sent
-to the partitions that hold their counts, and only sums come back.
+task can begin, plus corrections for its pairs and what its rarer words add.
+These are sent to the partitions that hold their counts, and only sums come back.
 """
 
 from __future__ import annotations
@@ -25,17 +24,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoweave.llm.byte_planes import packed, unpacked
-from genoweave.llm.shingles import text_slices, word_hashes
+from genoweave.llm.shingles import mix, text_slices, word_hashes
 from genoweave.llm.tables import stored
 
 AT_ONCE = 4 << 20  # bytes of text whose tokens are held at once
 PARTITION = 16 << 20  # bytes of text for each partition of the counts
 WORDS, PAIRS = 1, 2  # what a count is of
-RARE, BOUNDARY = 0, 1  # numbers of the class of rare words, and of the ends of texts
+RARE, BOUNDARY = 0, 1  # numbers of all words that tasks don't hold, and of the ends of texts
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among the hashes of words
 SPREAD, GATHER = 0x9E3779B1, pow(0x9E3779B1, -1, 1 << 32)  # deal pairs evenly, and back
 DISCOUNTED = 5  # larger counts are trusted
@@ -57,12 +56,12 @@ def discounts(seen: list[int]) -> np.ndarray:
 
 @dataclass
 class Contexts:
-    """What every task holds of a model: bounded by the number of words with pairs of their own."""
+    """What every task holds of a model: the end of a text and a bounded number of words, the commonest."""
 
     words: np.ndarray  # hashes, in order
-    numbers: np.ndarray  # of these words, from 2
+    numbers: np.ndarray  # of these words
     counts: np.ndarray  # by number, as all that follow
-    alone: np.ndarray  # probability without context
+    alone: np.ndarray  # probability without context; one for ``RARE``, whose words are looked up
     tokens: int = 0
     distinct: int = 0
     word_keep: np.ndarray | None = None
@@ -73,8 +72,6 @@ class Contexts:
     backoff: np.ndarray | None = None
 
     def number(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(words), dtype=np.uint16)
         place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[place] == words, self.numbers[place], RARE).astype(np.uint16)
 
@@ -82,10 +79,10 @@ class Contexts:
         """Log probabilities with a tenth added to every count, and to one for all unseen words."""
         return np.log10((counts + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
 
-    def among_rare(self, counts: np.ndarray) -> np.ndarray:
-        """Log probability of a rare word within its class."""
+    def by_count(self, counts: np.ndarray) -> np.ndarray:
+        """Probability without context of words by their counts; all unseen words share one."""
         own = self.word_keep[np.minimum(counts, DISCOUNTED + 1)] * counts / self.word_total
-        return np.log10(np.where(counts > 0, own, self.unseen) / self.alone[RARE])
+        return np.where(counts > 0, own, self.unseen)
 
     def correction(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """What a seen pair's log probability has over the one by backoff."""
@@ -96,19 +93,43 @@ class Contexts:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``counts`` has one row for each partition of the counts of words or pairs; ``contexts`` is held by all tasks."""
+    """What is looked up, by partition, and what all tasks hold.
+
+    A row of ``counts`` has the counts of words, or of pairs of words that tasks
+    hold, or else ``weights``: log backoff weights of rarer words, and
+    corrections of the pairs that these are in.
+    """
 
     counts: DataFrame
     partitions: int
     contexts: Broadcast
 
 
-def _paired(numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all pairs of neighbouring tokens, with a boundary before and after each text, and each pair's later token."""
-    after = np.insert(numbers, bounds[1:], BOUNDARY)
-    before = np.append(np.uint16(BOUNDARY), after)[:len(after)]
-    pairs = before.astype(np.uint64) << np.uint64(16) | after
-    return (pairs * np.uint64(SPREAD)) << np.uint64(32), after
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words and end of every text, and which text each is in."""
+    words, bounds = word_hashes(texts)
+    return np.insert(words, bounds[1:], END), np.repeat(np.arange(len(texts)), np.diff(bounds) + 1)
+
+
+def _before(tokens: np.ndarray, boundary: int) -> np.ndarray:
+    """The token before each; a text's first one has the boundary before it."""
+    return np.append(tokens.dtype.type(boundary), tokens[:-1])
+
+
+def _paired(tokens: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each token's pair with the one before, and the places of pairs with a rare word.
+
+    Keys of other pairs tell both numbers and have only zeros in their lower half.
+    """
+    before = _before(numbers, BOUNDARY)
+    keys = ((before.astype(np.uint64) << np.uint64(16) | numbers) * np.uint64(SPREAD)) << np.uint64(32)
+    rare = np.flatnonzero((numbers == RARE) | (before == RARE))
+    keys[rare] = _rare_key(_before(tokens, END)[rare], tokens[rare])
+    return keys, rare
+
+
+def _rare_key(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return mix(mix(before) + after) | np.uint64(1)
 
 
 def _unpaired(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +137,14 @@ def _unpaired(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (pairs >> np.uint64(16)).astype(np.int64), (pairs & np.uint64(0xFFFF)).astype(np.int64)
 
 
+def _width(partitions: int) -> int:
+    """How many values of a key's upper half lie in one partition."""
+    return (1 << 32) // partitions + 1
+
+
 def _dealt(keys: np.ndarray, partitions: int) -> Iterator[tuple[int, int, int]]:
     """Which stretch of the sorted keys lies in which partition."""
-    of, first = np.unique((keys >> np.uint64(32)) // np.uint64((1 << 32) // partitions + 1), return_index=True)
+    of, first = np.unique((keys >> np.uint64(32)) // np.uint64(_width(partitions)), return_index=True)
     return zip(of.tolist(), first.tolist(), [*first[1:].tolist(), len(keys)])
 
 
@@ -151,6 +177,67 @@ def _count(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], kind: in
                   "token-counts")
 
 
+def _rare_pairs(texts: DataFrame, words: DataFrame, held: Broadcast) -> DataFrame:
+    """All pairs with a rare word: ``key``, ``before`` and its number as ``context``, ``n``, and ``alone`` of the later word."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 0, AT_ONCE):
+            tokens, _ = _tokens(batch.column(0))
+            keys, rare = _paired(tokens, held.value.number(tokens))
+            _, first, n = np.unique(keys[rare], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(t[rare[first]].view(np.int64)) for t in (_before(tokens, END), tokens)]
+                                             + [pa.array(n.astype(np.int64))], names=["before", "after", "n"])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, after = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+            number, key = held.value.number(after), _rare_key(before, after)
+            # Only rare words are looked up; the other rows have a key of their own instead, which spreads them.
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), batch.column(0), pa.array(held.value.number(before).astype(np.int32)), batch.column(2),
+                 pa.array(np.where(number == RARE, after, key).view(np.int64)),
+                 pa.array(held.value.alone[number], mask=number == RARE)], names=["key", "before", "context", "n", "word", "held"])
+
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                keys, counts = unpacked(keys, 8), unpacked(counts, 8).astype(np.int64)
+                rare = held.value.number(keys) == RARE
+                yield pa.RecordBatch.from_arrays([pa.array(keys[rare].view(np.int64)), pa.array(held.value.by_count(counts[rare]))],
+                                                 names=["word", "alone"])
+
+    pairs = texts.mapInArrow(count, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n")) \
+        .mapInArrow(describe, "key long, before long, context int, n long, word long, held double")
+    found = pairs.join(words.select("keys", "counts").mapInArrow(rare_words, "word long, alone double"), "word", "left")
+    return stored(found.select("key", "before", "context", "n", F.coalesce("held", "alone").alias("alone")), "rare-pairs")
+
+
+def _weights(pairs: DataFrame, sums: DataFrame, kept: Column, c: Contexts, partitions: int) -> DataFrame:
+    """Log backoff weights of rare contexts and corrections of pairs with a rare word, by partition.
+
+    ``sums`` has what follows each context in ``pairs``: for rare ones that is all.
+    """
+    total = F.when(F.col("kept") < F.col("followers") * (1 - 1e-12), F.col("followers")).otherwise(F.col("followers") + 1)
+    rare = sums.where(F.col("context") == RARE).withColumn("total", total) \
+        .select("before", "total", ((1 - F.col("kept") / F.col("total")) / (1 - F.col("lower"))).alias("backoff"))
+    common = pairs.sparkSession.createDataFrame(pa.table({
+        "context": pa.array(np.arange(len(c.backoff), dtype=np.int32)), "total": c.pair_totals, "backoff": c.backoff}))
+    columns = ["key", "n", "alone", "total", "backoff"]
+    seen = pairs.where(F.col("context") == RARE).join(rare, "before").select(columns).unionByName(
+        pairs.where(F.col("context") != RARE).join(F.broadcast(common), "context").select(columns))
+    weights = rare.select(F.lit(WORDS).alias("kind"), F.col("before").alias("key"), F.log10("backoff").alias("weight")).unionByName(
+        seen.select(F.lit(PAIRS).alias("kind"), "key", F.log10(kept / (F.col("total") * F.col("backoff") * F.col("alone"))).alias("weight")))
+
+    def pack(rows: pa.Table) -> pa.Table:
+        keys, weights = rows["key"].to_numpy().view(np.uint64), rows["weight"].to_numpy()
+        order = np.argsort(keys)
+        return pa.table({"kind": rows["kind"][:1], "partition": rows["partition"][:1], "keys": pa.array([packed(keys[order], 8)], pa.binary()),
+                         "weights": pa.array([weights[order].tobytes()], pa.binary())})
+
+    partition = F.floor(F.shiftrightunsigned("key", 32) / _width(partitions)).cast("int")
+    return stored(weights.withColumn("partition", partition).groupBy("kind", "partition")
+                  .applyInArrow(pack, "kind int, partition int, keys binary, weights binary"), "pair-weights")
+
+
 def _sums(counts: DataFrame) -> tuple[int, list[int]]:
     row = counts.agg(F.sum("total").alias("total"), *[F.sum(F.col("by_count")[r]) for r in range(DISCOUNTED + 3)]).first()
     return row[0] or 0, [n or 0 for n in row[1:]]
@@ -183,8 +270,9 @@ def _commonest(words: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_katz(docs: DataFrame, *, text_col: str = "text", vocabulary: int = 65_534) -> KatzModel:
-    """Learn from every text of ``docs``; the ``vocabulary`` (at most 65,534) commonest words have pairs of their own.
+    """Learn from every text of ``docs``; every task will hold the ``vocabulary`` (at most 65,534) commonest words.
 
+    What is learnt does not depend on ``vocabulary``: all words have pairs of their own.
     A-Z are lower-cased, words end at ASCII white space, and the end of a text
     is a token too.  Null texts count as empty.  Without rows, all words are one
     unseen word, as likely as the end of the text.
@@ -194,52 +282,57 @@ def fit_katz(docs: DataFrame, *, text_col: str = "text", vocabulary: int = 65_53
     ends, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     partitions = 1 + (size or 0) // PARTITION
 
-    def words_of(column: pa.Array) -> np.ndarray:
-        return np.concatenate([word_hashes(column)[0], np.full(len(column), END)])
-
-    words = _count(texts, words_of, WORDS, partitions)
+    words = _count(texts, lambda column: _tokens(column)[0], WORDS, partitions)
     tokens, by_count = _sums(words)
     common, counts = _commonest(words, vocabulary)
-    counts = np.concatenate([[tokens - ends - counts.sum(), ends], counts])
-    c = Contexts(common, np.arange(2, len(common) + 2), counts, np.zeros(len(counts)), tokens, sum(by_count[1:]))
+    counts = np.concatenate([[0, ends], counts])
+    place = np.searchsorted(common, END)
+    c = Contexts(np.insert(common, place, END), np.insert(np.arange(2, len(counts)), place, BOUNDARY), counts,
+                 np.ones(len(counts)), tokens, sum(by_count[1:]))
     c.word_keep = discounts(by_count)
     freed = sum(by_count[r] * r * (1 - c.word_keep[r]) for r in range(1, DISCOUNTED + 1))
     c.word_total = tokens if freed else tokens + 1
     c.unseen = (freed or 1) / c.word_total
-    c.alone = c.word_keep[np.minimum(counts, DISCOUNTED + 1)] * counts / c.word_total
-    c.alone[RARE] = max(1 - c.alone[1:].sum(), c.unseen)
     if not ends:
-        c.alone[:], c.unseen = 0.5, 0.5
+        c.unseen = 0.5
+    c.alone = c.by_count(counts)
+    c.alone[RARE] = 1
     held = spark.sparkContext.broadcast(c)
 
     def pairs_of(column: pa.Array) -> np.ndarray:
-        found, bounds = word_hashes(column)
-        return _paired(held.value.number(found), bounds)[0]
-
-    pairs = _count(texts, pairs_of, PAIRS, partitions)
-    c.pair_keep = discounts(_sums(pairs)[1])
+        tokens, _ = _tokens(column)
+        keys, rare = _paired(tokens, held.value.number(tokens))
+        return np.delete(keys, rare)
+
+    pairs, rare_pairs = _count(texts, pairs_of, PAIRS, partitions), _rare_pairs(texts, words, held)
+    by_count = np.array(_sums(pairs)[1])
+    for n, times in rare_pairs.groupBy(F.least("n", F.lit(DISCOUNTED + 2))).count().collect():
+        by_count[n] += times
+    c.pair_keep = discounts(by_count.tolist())
     keep, alone = c.pair_keep, c.alone
 
     def by_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 (before, after), n = _unpaired(unpacked(keys, 8)), unpacked(n, 8).astype(np.int64)
-                sums = [np.bincount(before, w) for w in (None, keep[np.minimum(n, DISCOUNTED + 1)] * n, alone[after])]
+                sums = [np.bincount(before, w) for w in (n, keep[np.minimum(n, DISCOUNTED + 1)] * n, alone[after])]
                 at = np.flatnonzero(sums[0])
                 yield pa.RecordBatch.from_arrays([pa.array(at), *[pa.array(s[at].astype(float)) for s in sums]],
-                                                 names=["context", "followers", "kept", "alone"])
-
-    rows = pairs.select("keys", "counts").mapInArrow(by_context, "context long, followers double, kept double, alone double") \
-        .groupBy("context").agg(F.sum("followers"), F.sum("kept"), F.sum("alone")).collect()
+                                                 names=["context", "followers", "kept", "lower"])
+
+    kept = F.get(F.array(*map(F.lit, keep.tolist())), F.least("n", F.lit(DISCOUNTED + 1)).cast("int")) * F.col("n")
+    rare_sums = rare_pairs.groupBy("context", "before").agg(
+        F.sum("n").cast("double").alias("followers"), F.sum(kept).alias("kept"), F.sum("alone").alias("lower"))
+    rows = pairs.select("keys", "counts").mapInArrow(by_context, "context long, followers double, kept double, lower double") \
+        .unionByName(rare_sums.where(F.col("context") != RARE).drop("before")) \
+        .groupBy("context").agg(F.sum("followers"), F.sum("kept"), F.sum("lower")).collect()
     c.pair_totals, c.backoff = np.ones(len(counts)), np.ones(len(counts))
-    for context, followers, kept, lower in rows:
-        if followers == len(counts):  # nothing is left to back off to
-            c.pair_totals[context] = kept
-        else:
-            total = counts[context] if kept < counts[context] * (1 - 1e-12) else counts[context] + 1
-            c.pair_totals[context] = total
-            c.backoff[context] = (1 - kept / total) / (1 - lower)
-    return KatzModel(words.unionByName(pairs), partitions, spark.sparkContext.broadcast(c))
+    for context, followers, held_back, lower in rows:
+        c.pair_totals[context] = total = followers if held_back < followers * (1 - 1e-12) else followers + 1
+        c.backoff[context] = (1 - held_back / total) / (1 - lower)
+    weights = _weights(rare_pairs, rare_sums, kept, c, partitions)
+    counted = words.unionByName(pairs).select("kind", "partition", "keys", "counts")
+    return KatzModel(counted.unionByName(weights, allowMissingColumns=True), partitions, spark.sparkContext.broadcast(c))
 
 
 def _asked(keys: np.ndarray, texts: np.ndarray, kind: int, partitions: int) -> Iterator[tuple]:
@@ -254,6 +347,14 @@ def _asked(keys: np.ndarray, texts: np.ndarray, kind: int, partitions: int) -> I
                packed(times[part], 4))
 
 
+def _looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, or zero."""
+    if not len(keys):
+        return np.zeros(len(wanted), values.dtype)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[place] == wanted, values[place], 0)
+
+
 def score_texts(docs: DataFrame, model: KatzModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``score``, the log10 probability of every text with its end, and what simpler counts say of it.
 
@@ -271,17 +372,14 @@ def score_texts(docs: DataFrame, model: KatzModel, *, id_col: str = "doc_id", te
         for batch in text_slices(batches, 1, AT_ONCE):
             for at in range(0, batch.num_rows, 1 << 16):  # so many texts have numbers of two bytes
                 ids, column = (batch.column(i).slice(at, 1 << 16) for i in (0, 1))
-                words, bounds = word_hashes(column)
-                numbers = c.number(words)
-                pairs, after = _paired(numbers, bounds)
-                text_of = np.repeat(np.arange(len(column)), np.diff(bounds) + 1)
-                before = np.append(BOUNDARY, after)[:len(after)]
-                common = after != RARE
+                tokens, text_of = _tokens(column)
+                after = c.number(tokens)
+                pairs, _ = _paired(tokens, after)
+                rare = after == RARE
                 own = [np.bincount(text_of, w, len(column)) for w in (
-                    None, common & (c.counts[after] > 0), np.where(common, logs[2][after], 0), logs[0][after] + logs[1][before])]
-                rare = numbers == RARE
+                    None, ~rare & (c.counts[after] > 0), np.where(rare, 0, logs[2][after]), logs[0][after] + logs[1][_before(after, BOUNDARY)])]
                 rows = [*_asked(pairs, text_of, PAIRS, partitions),
-                        *_asked(words[rare], np.repeat(np.arange(len(column)), np.diff(bounds))[rare], WORDS, partitions)]
+                        *_asked(tokens[rare], text_of[rare], WORDS, partitions)]
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays([
                     pa.array([source] * len(rows), pa.int64()),
@@ -293,18 +391,20 @@ def score_texts(docs: DataFrame, model: KatzModel, *, id_col: str = "doc_id", te
 
     def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
         c, out = held.value, []
-        keys = np.concatenate([np.zeros(0, np.uint64), *[unpacked(k, 8) for k in counted["keys"].to_pylist()]])
-        counts = np.concatenate([np.zeros(0, np.int64), *[unpacked(n, 8).astype(np.int64) for n in counted["counts"].to_pylist()]])
+        tables = {"counts": (np.zeros(0, np.uint64), np.zeros(0, np.int64)), "weights": (np.zeros(0, np.uint64), np.zeros(0))}
+        for row in counted.select(["keys", "counts", "weights"]).to_pylist():
+            if row["weights"] is None:
+                tables["counts"] = unpacked(row["keys"], 8), unpacked(row["counts"], 8).astype(np.int64)
+            else:
+                tables["weights"] = unpacked(row["keys"], 8), np.frombuffer(row["weights"])
         for row in asked.drop(["partition"]).to_pylist():
             wanted = unpacked(row["keys"], 8)
-            place = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-            found = keys[place] == wanted if len(keys) else np.zeros(len(wanted), dtype=bool)
-            n = np.where(found, counts[place], 0) if len(keys) else np.zeros(len(wanted), np.int64)
-            if row["kind"] == WORDS:
-                values = [n > 0, c.base(n), c.among_rare(n)]
+            n, weights = _looked_up(wanted, *tables["counts"]), _looked_up(wanted, *tables["weights"])
+            if row["kind"] == WORDS:  # a word is as often a context as it follows one
+                values = [n > 0, c.base(n), np.log10(c.by_count(n)) + weights]
             else:
-                values = [np.zeros(len(n))]
-                values[0][found] = c.correction(wanted[found], n[found])
+                values = [weights]
+                values[0][n > 0] = c.correction(wanted[n > 0], n[n > 0])
             texts, number = np.unique(unpacked(row["texts"], 2).astype(np.int64), return_inverse=True)
             each, times = np.repeat(np.arange(len(n)), unpacked(row["sizes"], 3).astype(np.int64)), unpacked(row["times"], 4)
             sums = [np.bincount(number, v[each] * times) for v in values]
@@ -330,6 +430,6 @@ def score_texts(docs: DataFrame, model: KatzModel, *, id_col: str = "doc_id", te
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     keys = ["kind", "partition"]
-    return (texts.mapInArrow(ask, message).groupBy(*keys).cogroup(model.counts.select(*keys, "keys", "counts").groupBy(*keys))
+    return (texts.mapInArrow(ask, message).groupBy(*keys).cogroup(model.counts.groupBy(*keys))
             .applyInArrow(answer, "source long, texts binary, sums binary, own binary, ids array<long>")
             .groupBy("source").applyInArrow(total, "doc_id long, n_tokens long, n_known long, base_score double, score double"))

@@ -96,7 +96,7 @@ def contamination(docs, items, size=10):
     return out
 
 
-def katz_scores(training, texts, vocabulary):
+def katz_scores(training, texts):
     """``(n_tokens, n_known, base_score, score)`` of each text; checks that every context's probabilities add up to one."""
     def tokens(text):
         return re.findall("[^ \t-\r]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")) + [None]
@@ -117,7 +117,7 @@ def katz_scores(training, texts, vocabulary):
     whole = total if freed else total + 1
     alone = {w: kept(c) * c / whole for w, c in words.items()}
     unseen = 1 - sum(alone.values())
-    common = {w for w, _ in sorted(((w, c) for w, c in words.items() if w), key=lambda x: -x[1])[:vocabulary]} | {None}
+    common = set(words)
 
     def group(w):
         return w if w in common else "RARE"  # upper case, so no word

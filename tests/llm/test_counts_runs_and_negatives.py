@@ -31,7 +31,7 @@ def test_katz_scores_match_plain_python(spark, monkeypatch, training, vocabulary
     model = katz.fit_katz(frame(spark, training), vocabulary=vocabulary)
     got = {r.doc_id: tuple(r)[1:] for r in katz.score_texts(frame(spark, asked), model).collect()}
     if training:
-        for i, expected in enumerate(plain.katz_scores(training, asked, vocabulary)):
+        for i, expected in enumerate(plain.katz_scores(training, asked)):
             assert got[i] == pytest.approx(expected, rel=1e-9)
     else:
         assert got[40] == pytest.approx((1, 0, 0, np.log10(0.5))) and got[42] == pytest.approx((4, 0, 0, 4 * np.log10(0.5)))
