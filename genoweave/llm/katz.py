@@ -23,8 +23,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoweave.llm.byte_planes import packed, unpacked
@@ -32,12 +33,13 @@ from genoweave.llm.shingles import mix, text_slices, word_hashes
 from genoweave.llm.tables import stored
 
 AT_ONCE = 4 << 20  # bytes of text whose tokens are held at once
-PARTITION = 16 << 20  # bytes of text for each partition of the counts
-WORDS, PAIRS = 1, 2  # what a count is of
+PARTITION = 8 << 20  # bytes of text for each partition of the counts
+WORDS, PAIRS, RARE_PAIRS = 1, 2, 3  # what a count is of
 RARE, BOUNDARY = 0, 1  # numbers of all words that tasks don't hold, and of the ends of texts
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among the hashes of words
 SPREAD, GATHER = 0x9E3779B1, pow(0x9E3779B1, -1, 1 << 32)  # deal pairs evenly, and back
 DISCOUNTED = 5  # larger counts are trusted
+NUMBERS = 1 << 16  # codes below are numbers, others are hashes of rare words
 
 
 def discounts(seen: list[int]) -> np.ndarray:
@@ -75,6 +77,11 @@ class Contexts:
         place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[place] == words, self.numbers[place], RARE).astype(np.uint16)
 
+    def code(self, words: np.ndarray) -> np.ndarray:
+        """The number of each word, or its hash if it is rare."""
+        number = self.number(words)
+        return np.where(number == RARE, words, number)
+
     def base(self, counts: np.ndarray) -> np.ndarray:
         """Log probabilities with a tenth added to every count, and to one for all unseen words."""
         return np.log10((counts + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
@@ -84,6 +91,12 @@ class Contexts:
         own = self.word_keep[np.minimum(counts, DISCOUNTED + 1)] * counts / self.word_total
         return np.where(counts > 0, own, self.unseen)
 
+    def after(self, codes: np.ndarray, n: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What discounts leave of the counts ``n`` of pairs, and their later words' probability without context."""
+        common = self.alone[np.where(codes < NUMBERS, codes, RARE).astype(np.int64)]
+        n, counts = n.astype(np.int64), counts.astype(np.int64)
+        return self.pair_keep[np.minimum(n, DISCOUNTED + 1)] * n, np.where(codes < NUMBERS, common, self.by_count(counts))
+
     def correction(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """What a seen pair's log probability has over the one by backoff."""
         before, after = _unpaired(pairs)
@@ -93,12 +106,7 @@ class Contexts:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """What is looked up, by partition, and what all tasks hold.
-
-    A row of ``counts`` has the counts of words, or of pairs of words that tasks
-    hold, or else ``weights``: log backoff weights of rarer words, and
-    corrections of the pairs that these are in.
-    """
+    """``counts`` has what is looked up, in rows of each kind for each partition; ``contexts`` is held by all tasks."""
 
     counts: DataFrame
     partitions: int
@@ -111,25 +119,23 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, bounds[1:], END), np.repeat(np.arange(len(texts)), np.diff(bounds) + 1)
 
 
-def _before(tokens: np.ndarray, boundary: int) -> np.ndarray:
+def _before(codes: np.ndarray) -> np.ndarray:
     """The token before each; a text's first one has the boundary before it."""
-    return np.append(tokens.dtype.type(boundary), tokens[:-1])
+    return np.append(codes.dtype.type(BOUNDARY), codes[:-1])
 
 
-def _paired(tokens: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each token's pair with the one before, and the places of pairs with a rare word.
+def _paired(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Keys of pairs of codes.
 
-    Keys of other pairs tell both numbers and have only zeros in their lower half.
+    Keys of two numbers tell both and have only zeros in their lower half.  Others
+    lie in the partition of the earlier word, or of the later one if only that is rare.
     """
-    before = _before(numbers, BOUNDARY)
-    keys = ((before.astype(np.uint64) << np.uint64(16) | numbers) * np.uint64(SPREAD)) << np.uint64(32)
-    rare = np.flatnonzero((numbers == RARE) | (before == RARE))
-    keys[rare] = _rare_key(_before(tokens, END)[rare], tokens[rare])
-    return keys, rare
-
-
-def _rare_key(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return mix(mix(before) + after) | np.uint64(1)
+    keys = ((before << np.uint64(16) | after) * np.uint64(SPREAD)) << np.uint64(32)
+    rare = np.flatnonzero((before >= NUMBERS) | (after >= NUMBERS))
+    before, after = before[rare], after[rare]
+    home = np.where(before >= NUMBERS, before, after) >> np.uint64(48) << np.uint64(48)
+    keys[rare] = home | mix(mix(before) + after) >> np.uint64(16) | np.uint64(1)
+    return keys
 
 
 def _unpaired(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,14 +143,13 @@ def _unpaired(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (pairs >> np.uint64(16)).astype(np.int64), (pairs & np.uint64(0xFFFF)).astype(np.int64)
 
 
-def _width(partitions: int) -> int:
-    """How many values of a key's upper half lie in one partition."""
-    return (1 << 32) // partitions + 1
+def _partition(keys: np.ndarray, partitions: int) -> np.ndarray:
+    return (keys >> np.uint64(48)) * np.uint64(partitions) >> np.uint64(16)
 
 
 def _dealt(keys: np.ndarray, partitions: int) -> Iterator[tuple[int, int, int]]:
     """Which stretch of the sorted keys lies in which partition."""
-    of, first = np.unique((keys >> np.uint64(32)) // np.uint64(_width(partitions)), return_index=True)
+    of, first = np.unique(_partition(keys, partitions), return_index=True)
     return zip(of.tolist(), first.tolist(), [*first[1:].tolist(), len(keys)])
 
 
@@ -177,65 +182,74 @@ def _count(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], kind: in
                   "token-counts")
 
 
-def _rare_pairs(texts: DataFrame, words: DataFrame, held: Broadcast) -> DataFrame:
-    """All pairs with a rare word: ``key``, ``before`` and its number as ``context``, ``n``, and ``alone`` of the later word."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 0, AT_ONCE):
-            tokens, _ = _tokens(batch.column(0))
-            keys, rare = _paired(tokens, held.value.number(tokens))
-            _, first, n = np.unique(keys[rare], return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(t[rare[first]].view(np.int64)) for t in (_before(tokens, END), tokens)]
-                                             + [pa.array(n.astype(np.int64))], names=["before", "after", "n"])
+def _pair_rows(before: np.ndarray, after: np.ndarray, home: np.ndarray, partitions: int, **counts: np.ndarray) -> pa.Table:
+    """Pairs with a rare word, one row for each partition of ``home``; like pairs stand together, so that they compress well."""
+    partition = _partition(home, partitions)
+    order = np.lexsort((home, after < NUMBERS, before < NUMBERS, partition))
+    of, first = np.unique(partition[order], return_index=True)
+    parts = np.split(order, first[1:]) if len(of) else []
+    return pa.table({"partition": pa.array(of.astype(np.int32)), **{
+        name: pa.array([packed(values[part], width) for part in parts], pa.binary())
+        for name, values, width in (("before", before, 8), ("after", after, 8), *((k, v, 5) for k, v in counts.items()))}})
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            before, after = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
-            number, key = held.value.number(after), _rare_key(before, after)
-            # Only rare words are looked up; the other rows have a key of their own instead, which spreads them.
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), batch.column(0), pa.array(held.value.number(before).astype(np.int32)), batch.column(2),
-                 pa.array(np.where(number == RARE, after, key).view(np.int64)),
-                 pa.array(held.value.alone[number], mask=number == RARE)], names=["key", "before", "context", "n", "word", "held"])
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                keys, counts = unpacked(keys, 8), unpacked(counts, 8).astype(np.int64)
-                rare = held.value.number(keys) == RARE
-                yield pa.RecordBatch.from_arrays([pa.array(keys[rare].view(np.int64)), pa.array(held.value.by_count(counts[rare]))],
-                                                 names=["word", "alone"])
-
-    pairs = texts.mapInArrow(count, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n")) \
-        .mapInArrow(describe, "key long, before long, context int, n long, word long, held double")
-    found = pairs.join(words.select("keys", "counts").mapInArrow(rare_words, "word long, alone double"), "word", "left")
-    return stored(found.select("key", "before", "context", "n", F.coalesce("held", "alone").alias("alone")), "rare-pairs")
 
+def _joined(rows: pa.Table | pa.RecordBatch, name: str, width: int) -> np.ndarray:
+    """The numbers that all rows of a column hold."""
+    return np.concatenate([np.zeros(0, np.uint64), *[unpacked(v, width) for v in rows.column(name).to_pylist() if v is not None]])
 
-def _weights(pairs: DataFrame, sums: DataFrame, kept: Column, c: Contexts, partitions: int) -> DataFrame:
-    """Log backoff weights of rare contexts and corrections of pairs with a rare word, by partition.
 
-    ``sums`` has what follows each context in ``pairs``: for rare ones that is all.
+def _rare_pairs(texts: DataFrame, words: DataFrame, held: Broadcast, partitions: int) -> DataFrame:
+    """How often each pair with a rare word occurs, and how often its later word does if that is rare (``follower``)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 0, AT_ONCE):
+            after = held.value.code(_tokens(batch.column(0))[0])
+            before = _before(after)
+            rare = (before >= NUMBERS) | (after >= NUMBERS)
+            before, after = before[rare], after[rare]
+            _, first, n = np.unique(_paired(before, after), return_index=True, return_counts=True)
+            before, after = before[first], after[first]
+            yield from _pair_rows(before, after, np.where(after >= NUMBERS, after, before), partitions, n=n).to_batches()
+
+    def merge(pairs: pa.Table, counted: pa.Table) -> pa.Table:
+        before, after = _joined(pairs, "before", 8), _joined(pairs, "after", 8)
+        _, first, number = np.unique(_paired(before, after), return_index=True, return_inverse=True)
+        n = np.bincount(number, _joined(pairs, "n", 5), len(first)).astype(np.int64)
+        before, after = before[first], after[first]
+        follower = _looked_up(after, _joined(counted, "keys", 8), _joined(counted, "counts", 8).astype(np.int64))
+        rows = _pair_rows(before, after, np.where(before >= NUMBERS, before, after), partitions, n=n, follower=follower)
+        by_count = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3).tolist()
+        none = [0] * len(by_count)
+        return rows.append_column("total", pa.array([int(n.sum())] * (rows.num_rows > 0) + [0] * (rows.num_rows - 1), pa.int64())) \
+            .append_column("by_count", pa.array([by_count] * (rows.num_rows > 0) + [none] * (rows.num_rows - 1), pa.list_(pa.int64())))
+
+    return stored(texts.mapInArrow(count, "partition int, before binary, after binary, n binary").groupBy("partition")
+                  .cogroup(words.select("partition", "keys", "counts").groupBy("partition"))
+                  .applyInArrow(merge, "partition int, before binary, after binary, n binary, follower binary, total long, "
+                                "by_count array<long>"), "rare-pairs", "zstd")
+
+
+def _backoff(followers: np.ndarray, kept: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By what to divide the counts after each context, and its backoff weight.
+
+    ``kept`` is what discounts leave of the counts, and ``lower`` the probability of all followers without context.
     """
-    total = F.when(F.col("kept") < F.col("followers") * (1 - 1e-12), F.col("followers")).otherwise(F.col("followers") + 1)
-    rare = sums.where(F.col("context") == RARE).withColumn("total", total) \
-        .select("before", "total", ((1 - F.col("kept") / F.col("total")) / (1 - F.col("lower"))).alias("backoff"))
-    common = pairs.sparkSession.createDataFrame(pa.table({
-        "context": pa.array(np.arange(len(c.backoff), dtype=np.int32)), "total": c.pair_totals, "backoff": c.backoff}))
-    columns = ["key", "n", "alone", "total", "backoff"]
-    seen = pairs.where(F.col("context") == RARE).join(rare, "before").select(columns).unionByName(
-        pairs.where(F.col("context") != RARE).join(F.broadcast(common), "context").select(columns))
-    weights = rare.select(F.lit(WORDS).alias("kind"), F.col("before").alias("key"), F.log10("backoff").alias("weight")).unionByName(
-        seen.select(F.lit(PAIRS).alias("kind"), "key", F.log10(kept / (F.col("total") * F.col("backoff") * F.col("alone"))).alias("weight")))
-
-    def pack(rows: pa.Table) -> pa.Table:
-        keys, weights = rows["key"].to_numpy().view(np.uint64), rows["weight"].to_numpy()
-        order = np.argsort(keys)
-        return pa.table({"kind": rows["kind"][:1], "partition": rows["partition"][:1], "keys": pa.array([packed(keys[order], 8)], pa.binary()),
-                         "weights": pa.array([weights[order].tobytes()], pa.binary())})
-
-    partition = F.floor(F.shiftrightunsigned("key", 32) / _width(partitions)).cast("int")
-    return stored(weights.withColumn("partition", partition).groupBy("kind", "partition")
-                  .applyInArrow(pack, "kind int, partition int, keys binary, weights binary"), "pair-weights")
+    total = np.where(kept < followers * (1 - 1e-12), followers, followers + 1)
+    return total, (1 - kept / total) / (1 - lower)
+
+
+def _rare_weights(rows: pa.Table, c: Contexts) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """From all pairs of one partition: log backoff weights of its rare words, and corrections of the pairs, by key."""
+    before, after, n, follower = (_joined(rows, name, width) for name, width in (("before", 8), ("after", 8), ("n", 5), ("follower", 5)))
+    kept, alone = c.after(after, n, follower)
+    rare = before >= NUMBERS
+    contexts, number = np.unique(before[rare], return_inverse=True)
+    totals, backoff = _backoff(*(np.bincount(number, v[rare], len(contexts)) for v in (n, kept, alone)))
+    scale = np.empty(len(before))
+    scale[rare] = (totals * backoff)[number]
+    scale[~rare] = (c.pair_totals * c.backoff)[before[~rare].astype(np.int64)]
+    keys = _paired(before, after)
+    order = np.argsort(keys)
+    return (contexts, np.log10(backoff)), (keys[order], np.log10(kept / (scale * alone))[order])
 
 
 def _sums(counts: DataFrame) -> tuple[int, list[int]]:
@@ -300,39 +314,39 @@ def fit_katz(docs: DataFrame, *, text_col: str = "text", vocabulary: int = 65_53
     held = spark.sparkContext.broadcast(c)
 
     def pairs_of(column: pa.Array) -> np.ndarray:
-        tokens, _ = _tokens(column)
-        keys, rare = _paired(tokens, held.value.number(tokens))
-        return np.delete(keys, rare)
+        after = held.value.code(_tokens(column)[0])
+        before = _before(after)
+        common = (before < NUMBERS) & (after < NUMBERS)
+        return _paired(before[common], after[common])
 
-    pairs, rare_pairs = _count(texts, pairs_of, PAIRS, partitions), _rare_pairs(texts, words, held)
-    by_count = np.array(_sums(pairs)[1])
-    for n, times in rare_pairs.groupBy(F.least("n", F.lit(DISCOUNTED + 2))).count().collect():
-        by_count[n] += times
-    c.pair_keep = discounts(by_count.tolist())
-    keep, alone = c.pair_keep, c.alone
+    pairs, rare_pairs = _count(texts, pairs_of, PAIRS, partitions), _rare_pairs(texts, words, held, partitions)
+    c.pair_keep = discounts([a + b for a, b in zip(_sums(pairs)[1], _sums(rare_pairs)[1])])
+    ready = spark.sparkContext.broadcast(c)
 
     def by_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                (before, after), n = _unpaired(unpacked(keys, 8)), unpacked(n, 8).astype(np.int64)
-                sums = [np.bincount(before, w) for w in (n, keep[np.minimum(n, DISCOUNTED + 1)] * n, alone[after])]
-                at = np.flatnonzero(sums[0])
-                yield pa.RecordBatch.from_arrays([pa.array(at), *[pa.array(s[at].astype(float)) for s in sums]],
+            for row in (batch.slice(i, 1) for i in range(batch.num_rows)):
+                n, follower = _joined(row, "n", 5), _joined(row, "follower", 5)
+                before, after = _joined(row, "before", 8), _joined(row, "after", 8)
+                if row.column("keys")[0].is_valid:
+                    before, after = _unpaired(_joined(row, "keys", 8))
+                    n = follower = _joined(row, "counts", 8)
+                common = before < NUMBERS
+                at, number = np.unique(before[common].astype(np.int64), return_inverse=True)
+                sums = [np.bincount(number, v[common], len(at)) for v in (n, *ready.value.after(after, n, follower))]
+                yield pa.RecordBatch.from_arrays([pa.array(at), *[pa.array(s.astype(float)) for s in sums]],
                                                  names=["context", "followers", "kept", "lower"])
 
-    kept = F.get(F.array(*map(F.lit, keep.tolist())), F.least("n", F.lit(DISCOUNTED + 1)).cast("int")) * F.col("n")
-    rare_sums = rare_pairs.groupBy("context", "before").agg(
-        F.sum("n").cast("double").alias("followers"), F.sum(kept).alias("kept"), F.sum("alone").alias("lower"))
-    rows = pairs.select("keys", "counts").mapInArrow(by_context, "context long, followers double, kept double, lower double") \
-        .unionByName(rare_sums.where(F.col("context") != RARE).drop("before")) \
+    counted = pairs.unionByName(rare_pairs.withColumn("kind", F.lit(RARE_PAIRS)), allowMissingColumns=True) \
+        .select("kind", "partition", "keys", "counts", "before", "after", "n", "follower")
+    sums = counted.mapInArrow(by_context, "context long, followers double, kept double, lower double") \
         .groupBy("context").agg(F.sum("followers"), F.sum("kept"), F.sum("lower")).collect()
     c.pair_totals, c.backoff = np.ones(len(counts)), np.ones(len(counts))
-    for context, followers, held_back, lower in rows:
-        c.pair_totals[context] = total = followers if held_back < followers * (1 - 1e-12) else followers + 1
-        c.backoff[context] = (1 - held_back / total) / (1 - lower)
-    weights = _weights(rare_pairs, rare_sums, kept, c, partitions)
-    counted = words.unionByName(pairs).select("kind", "partition", "keys", "counts")
-    return KatzModel(counted.unionByName(weights, allowMissingColumns=True), partitions, spark.sparkContext.broadcast(c))
+    if sums:
+        contexts, *sums = map(np.array, zip(*sums))
+        c.pair_totals[contexts], c.backoff[contexts] = _backoff(*sums)
+    words = words.select("kind", "partition", "keys", "counts")
+    return KatzModel(counted.unionByName(words, allowMissingColumns=True), partitions, spark.sparkContext.broadcast(c))
 
 
 def _asked(keys: np.ndarray, texts: np.ndarray, kind: int, partitions: int) -> Iterator[tuple]:
@@ -373,11 +387,11 @@ def score_texts(docs: DataFrame, model: KatzModel, *, id_col: str = "doc_id", te
             for at in range(0, batch.num_rows, 1 << 16):  # so many texts have numbers of two bytes
                 ids, column = (batch.column(i).slice(at, 1 << 16) for i in (0, 1))
                 tokens, text_of = _tokens(column)
-                after = c.number(tokens)
-                pairs, _ = _paired(tokens, after)
-                rare = after == RARE
+                codes = c.code(tokens)
+                pairs, rare = _paired(_before(codes), codes), codes >= NUMBERS
+                after = np.where(rare, RARE, codes).astype(np.int64)
                 own = [np.bincount(text_of, w, len(column)) for w in (
-                    None, ~rare & (c.counts[after] > 0), np.where(rare, 0, logs[2][after]), logs[0][after] + logs[1][_before(after, BOUNDARY)])]
+                    None, ~rare & (c.counts[after] > 0), np.where(rare, 0, logs[2][after]), logs[0][after] + logs[1][_before(after)])]
                 rows = [*_asked(pairs, text_of, PAIRS, partitions),
                         *_asked(tokens[rare], text_of[rare], WORDS, partitions)]
                 columns = list(zip(*rows))
@@ -391,19 +405,16 @@ def score_texts(docs: DataFrame, model: KatzModel, *, id_col: str = "doc_id", te
 
     def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
         c, out = held.value, []
-        tables = {"counts": (np.zeros(0, np.uint64), np.zeros(0, np.int64)), "weights": (np.zeros(0, np.uint64), np.zeros(0))}
-        for row in counted.select(["keys", "counts", "weights"]).to_pylist():
-            if row["weights"] is None:
-                tables["counts"] = unpacked(row["keys"], 8), unpacked(row["counts"], 8).astype(np.int64)
-            else:
-                tables["weights"] = unpacked(row["keys"], 8), np.frombuffer(row["weights"])
+        tables = {kind: (_joined(rows, "keys", 8), _joined(rows, "counts", 8).astype(np.int64))
+                  for kind in (WORDS, PAIRS) for rows in [counted.filter(pc.field("kind") == kind)]}
+        backoff, corrections = _rare_weights(counted.filter(pc.field("kind") == RARE_PAIRS), c)
         for row in asked.drop(["partition"]).to_pylist():
             wanted = unpacked(row["keys"], 8)
-            n, weights = _looked_up(wanted, *tables["counts"]), _looked_up(wanted, *tables["weights"])
+            n = _looked_up(wanted, *tables[row["kind"]])
             if row["kind"] == WORDS:  # a word is as often a context as it follows one
-                values = [n > 0, c.base(n), np.log10(c.by_count(n)) + weights]
+                values = [n > 0, c.base(n), np.log10(c.by_count(n)) + _looked_up(wanted, *backoff)]
             else:
-                values = [weights]
+                values = [_looked_up(wanted, *corrections)]
                 values[0][n > 0] = c.correction(wanted[n > 0], n[n > 0])
             texts, number = np.unique(unpacked(row["texts"], 2).astype(np.int64), return_inverse=True)
             each, times = np.repeat(np.arange(len(n)), unpacked(row["sizes"], 3).astype(np.int64)), unpacked(row["times"], 4)
@@ -429,7 +440,6 @@ def score_texts(docs: DataFrame, model: KatzModel, *, id_col: str = "doc_id", te
                          "n_known": pa.array(np.rint(sums[1]).astype(np.int64)), "base_score": sums[2], "score": sums[3]})
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    keys = ["kind", "partition"]
-    return (texts.mapInArrow(ask, message).groupBy(*keys).cogroup(model.counts.groupBy(*keys))
+    return (texts.mapInArrow(ask, message).groupBy("partition").cogroup(model.counts.groupBy("partition"))
             .applyInArrow(answer, "source long, texts binary, sums binary, own binary, ids array<long>")
             .groupBy("source").applyInArrow(total, "doc_id long, n_tokens long, n_known long, base_score double, score double"))
