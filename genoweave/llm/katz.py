@@ -33,7 +33,7 @@ from genoweave.llm.shingles import mix, text_slices, word_hashes
 from genoweave.llm.tables import stored
 
 AT_ONCE = 4 << 20  # bytes of text whose tokens are held at once
-PARTITION = 8 << 20  # bytes of text for each partition of the counts
+PARTITION = 12 << 20  # bytes of text for each partition of the counts
 WORDS, PAIRS, RARE_PAIRS = 1, 2, 3  # what a count is of
 RARE, BOUNDARY = 0, 1  # numbers of all words that tasks don't hold, and of the ends of texts
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among the hashes of words
@@ -179,7 +179,7 @@ def _count(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], kind: in
     return stored(texts.select("text").mapInArrow(count, "partition int, keys binary, counts binary").groupBy("partition")
                   .applyInArrow(merge, "kind int, partition int, keys binary, counts binary, total long, by_count array<long>, "
                                 "by_size array<long>"),
-                  "token-counts")
+                  "token-counts", "zstd")
 
 
 def _pair_rows(before: np.ndarray, after: np.ndarray, home: np.ndarray, partitions: int, **counts: np.ndarray) -> pa.Table:
